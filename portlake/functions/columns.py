@@ -41,7 +41,7 @@ def strict_date(c: str | Column, pattern: str, regex: str) -> Column:
     round trip through ``date_format`` rejects days the parser would roll over.
     """
     text = _col(c)
-    parsed = F.try_to_date(text, F.lit(pattern))
+    parsed = F.try_to_date(text, pattern)
     ok = text.rlike(regex) & (F.date_format(parsed, pattern) == text)
     return F.when(ok, parsed)
 

@@ -66,6 +66,7 @@ def stratified_sample_by_port(current: DataFrame, fraction: float = 0.01,
     fate does not depend on partitioning and re-running a lost task keeps the
     same records.
     """
-    u = (F.xxhash64(F.lit(seed), F.col("cicid")) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = (F.xxhash64(F.lit(seed), F.col("cicid")).bitwiseAND(F.lit((1 << 53) - 1))
+         / F.lit(float(1 << 53)))
     return (current.where(u < F.lit(fraction))
             .select("cicid", F.col("i94port").alias("port_code")))

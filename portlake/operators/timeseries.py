@@ -80,7 +80,7 @@ def month_over_month_by_state(current: DataFrame) -> DataFrame:
     full = months.join(counts.withColumnRenamed("state_code", "_s"),
                        F.col("state_code").eqNullSafe(F.col("_s")) & (F.col("m") == F.col("month")),
                        "left")
-    w = Window.partitionBy("state_code").orderBy("m")
+    w = Window.partitionBy("state_code").orderBy("month")
     arrivals = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     out = full.select("state_code", F.col("m").cast("int").alias("month"),
                       arrivals.alias("arrivals"))
