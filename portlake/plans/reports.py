@@ -10,11 +10,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portlake.operators import (analytics, approx, climate, demography, linkage, lookups,
                                 quality, timeseries)
+from portlake.plans import warehouse
 from portlake.plans.inputs import Inputs
 from portlake.sources import raw
+from portlake.storage import fresh_dir
 
 # --- reading and building tables -------------------------------------------------
 
@@ -285,3 +288,45 @@ def stratified_sample_by_port(spark: SparkSession, root: str) -> DataFrame:
 def traveller_record_linkage(spark: SparkSession, root: str) -> DataFrame:
     return linkage.link_records(Inputs(spark, root).arrivals.distinct())
 
+
+
+# --- the stored warehouse ---------------------------------------------------------
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Store all eight tables under a new folder of the shared store; report
+    each stored table's row count and check."""
+    return warehouse.build_warehouse(spark, root, fresh_dir(spark, "warehouse"))
+
+
+def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact, read it back and check that it has rows."""
+    out = fresh_dir(spark, "warehouse")
+    warehouse.store_fact(spark, root, out)
+    return warehouse.check_tables(spark, out, ["immigration"])
+
+
+def check_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store the warehouse, then check all eight stored tables together."""
+    out = fresh_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, root, out)
+    return warehouse.check_all_tables(spark, out)
+
+
+def check_left_join(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return warehouse.check_left_join(i.fact, i.dim("state"))
+
+
+def refresh_month(spark: SparkSession, root: str) -> DataFrame:
+    """Load every delivered month into a partitioned fact one month at a time,
+    reload each month once more, and summarise the stored months."""
+    arrivals = Inputs(spark, root).arrivals
+    months = [(int(r.y), int(r.m)) for r in
+              arrivals.select(F.col("i94yr").alias("y"), F.col("i94mon").alias("m"))
+              .distinct().orderBy("y", "m").collect()]
+    fact_root = fresh_dir(spark, "fact")
+    for _ in range(2):
+        for ym in months:
+            warehouse.load_months(arrivals, fact_root, [ym])
+    return warehouse.month_summary(warehouse.read_partitioned_fact(spark, fact_root))
