@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portlake import schemas
+from portlake.storage import ship_package
 
 
 def read_sas(spark: SparkSession, path_glob: str, schema: T.StructType = schemas.ARRIVALS,
@@ -31,6 +32,7 @@ def read_sas(spark: SparkSession, path_glob: str, schema: T.StructType = schemas
     back NULL; NaN numerics become NULL.  A ``source_file`` column in ``schema``
     receives the file's base name.
     """
+    ship_package(spark)
     files = (spark.read.format("binaryFile").load(path_glob).select("path"))
     n = max(1, files.count())
     files = files.repartition(n, "path")

@@ -33,3 +33,35 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/portlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Jobs that run Python on executors (pandas functions, keyed state) need the
+    package there.  When it is not installed on the cluster, it is zipped once
+    per application into the shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    _SHIPPED.add(sc.applicationId)
+    try:
+        import importlib.util
+        spec = importlib.util.find_spec("portlake")
+        if spec is None or spec.origin is None:
+            return
+        import os
+        import shutil
+        package_dir = os.path.dirname(spec.origin)
+        local_root = tempfile.mkdtemp(prefix="portlake-pkg-")
+        archive = shutil.make_archive(os.path.join(local_root, "portlake"), "zip",
+                                      root_dir=os.path.dirname(package_dir),
+                                      base_dir=os.path.basename(package_dir))
+        sc.addPyFile(archive)
+    except OSError:
+        _SHIPPED.discard(sc.applicationId)
+        raise
