@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.operators import (analytics, approx, climate, demography, linkage, lookups,
+from portlake.operators import (analytics, approx, climate, demography, linkage, lookups, models,
                                 quality, timeseries)
 from portlake.plans import warehouse
 from portlake.plans.inputs import Inputs
@@ -330,3 +330,26 @@ def refresh_month(spark: SparkSession, root: str) -> DataFrame:
         for ym in months:
             warehouse.load_months(arrivals, fact_root, [ym])
     return warehouse.month_summary(warehouse.read_partitioned_fact(spark, fact_root))
+
+
+# --- clusters, models and forecasts ------------------------------------------------
+
+
+def climate_city_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.climate_city_clusters(Inputs(spark, root).dim_temperature)
+
+
+def port_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.port_profile_clusters(Inputs(spark, root).current)
+
+
+def overstay_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.overstay_risk_model(Inputs(spark, root).current)
+
+
+def stay_length_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.stay_length_model(Inputs(spark, root).current)
+
+
+def port_arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.port_arrival_forecast(Inputs(spark, root).current)
