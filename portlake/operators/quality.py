@@ -152,9 +152,11 @@ def duplicate_report(arrivals: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct rows, repeated rows, and the distinct
     ids of the file that also occur in another file."""
     per_file = arrivals.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    distinct_per_file = (arrivals.distinct().groupBy("source_file")
-                         .agg(F.count(F.lit(1)).alias("distinct_rows")))
+    # Rows equal in (cicid, source_file) are copies, so each distinct pair is
+    # one distinct row.
     id_files = arrivals.select("cicid", "source_file").distinct()
+    distinct_per_file = (id_files.groupBy("source_file")
+                         .agg(F.count(F.lit(1)).alias("distinct_rows")))
     files_per_id = id_files.groupBy("cicid").agg(F.count(F.lit(1)).alias("files"))
     shared = (id_files.join(files_per_id.where(F.col("files") > 1), "cicid", "left_semi")
               .groupBy("source_file").agg(F.count(F.lit(1)).alias("shared_ids")))

@@ -45,6 +45,12 @@ class Inputs:
         """Current records: one row per cicid in its latest revision."""
         return tables.current_records(self.arrivals)
 
+    def current_of(self, *columns: str) -> DataFrame:
+        """Current records carrying only ``columns``: the revision is picked on
+        (revision, source_file) alone, so the shuffle by ``cicid`` moves just the
+        columns a report needs."""
+        return tables.current_records(self.arrivals, list(columns))
+
     @cached_property
     def fact(self) -> DataFrame:
         return tables.fact_immigration(self.arrivals)

@@ -19,6 +19,17 @@ from portlake.plans.inputs import Inputs
 from portlake.sources import raw
 from portlake.storage import fresh_dir
 
+def distinct_rows(arrivals: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct arrival rows, carrying only ``columns``.
+
+    Rows equal in (cicid, source_file) are copies of one another, so the
+    distinct (cicid, source_file, columns) are exactly the distinct rows; the
+    de-duplicating shuffle then moves a few columns instead of all of them.
+    """
+    keep = ["cicid", "source_file", *[c for c in columns if c not in ("cicid", "source_file")]]
+    return arrivals.select(*keep).distinct()
+
+
 # --- reading and building tables -------------------------------------------------
 
 
@@ -103,42 +114,42 @@ def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def arrivals_by_port_month(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return analytics.arrivals_by_port_month(i.current, i.dim("city"))
+    return analytics.arrivals_by_port_month(i.current_of("i94port", "i94mon"), i.dim("city"))
 
 
 def arrivals_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return analytics.arrivals_by_origin_country(i.current, i.dim("countries"))
+    return analytics.arrivals_by_origin_country(i.current_of("i94res"), i.dim("countries"))
 
 
 def arrivals_by_visa_month(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return analytics.arrivals_by_visa_month(i.current, i.dim("visa"))
+    return analytics.arrivals_by_visa_month(i.current_of("i94mon", "i94visa", "visatype"), i.dim("visa"))
 
 
 def arrivals_by_mode(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return analytics.arrivals_by_mode(i.current, i.dim("mode"))
+    return analytics.arrivals_by_mode(i.current_of("i94mode"), i.dim("mode"))
 
 
 def stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.stay_length_by_visa(Inputs(spark, root).current)
+    return analytics.stay_length_by_visa(Inputs(spark, root).current_of("i94visa", "arrdate", "depdate"))
 
 
 def age_band_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.age_band_by_country(Inputs(spark, root).current)
+    return analytics.age_band_by_country(Inputs(spark, root).current_of("i94res", "i94bir"))
 
 
 def gender_mix_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.gender_mix_by_country(Inputs(spark, root).current)
+    return analytics.gender_mix_by_country(Inputs(spark, root).current_of("i94cit", "gender"))
 
 
 def airline_share_by_port(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.airline_share_by_port(Inputs(spark, root).current)
+    return analytics.airline_share_by_port(Inputs(spark, root).current_of("i94port", "airline"))
 
 
 def weekday_profile_by_port(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.weekday_profile_by_port(Inputs(spark, root).current)
+    return analytics.weekday_profile_by_port(Inputs(spark, root).current_of("i94port", "arrdate"))
 
 
 # --- profiling and validation -------------------------------------------------
@@ -149,7 +160,8 @@ def constant_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_values_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.distinct_values_profile(Inputs(spark, root).arrivals.distinct())
+    return quality.distinct_values_profile(
+        distinct_rows(Inputs(spark, root).arrivals, quality.PROFILED_COLUMNS))
 
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +174,8 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def code_validity_report(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return quality.code_validity_report(i.arrivals.distinct(), i.code_lists)
+    coded = [*quality.NUMERIC_CODED, *quality.TEXT_CODED]
+    return quality.code_validity_report(distinct_rows(i.arrivals, coded), i.code_lists)
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +185,8 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Distinct arrival rows that break a validation rule, with the first rule."""
     i = Inputs(spark, root)
-    _, rejected = quality.split_valid(i.arrivals.distinct(), i.dim("city"))
+    rows = distinct_rows(i.arrivals, ["i94port", "depdate", "arrdate", "i94bir"])
+    _, rejected = quality.split_valid(rows, i.dim("city"))
     return rejected
 
 
@@ -195,7 +209,7 @@ def race_share_by_state(spark: SparkSession, root: str) -> DataFrame:
 def arrivals_per_capita(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     totals = demography.state_population_totals(i.dim_demographic)
-    return demography.arrivals_per_capita(i.current, i.dim("state"), totals)
+    return demography.arrivals_per_capita(i.current_of("i94addr"), i.dim("state"), totals)
 
 
 def arrivals_by_demography(spark: SparkSession, root: str) -> DataFrame:
@@ -208,33 +222,34 @@ def arrivals_by_demography(spark: SparkSession, root: str) -> DataFrame:
 
 def state_month_ranking(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return timeseries.state_month_ranking(i.current, i.dim("state"))
+    return timeseries.state_month_ranking(i.current_of("i94mon", "i94addr"), i.dim("state"))
 
 
 def daily_arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.daily_arrivals_by_port(Inputs(spark, root).current)
+    return timeseries.daily_arrivals_by_port(Inputs(spark, root).current_of("i94port", "arrdate"))
 
 
 def rolling_7day_arrivals_by_port(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.rolling_7day_arrivals_by_port(Inputs(spark, root).current)
+    return timeseries.rolling_7day_arrivals_by_port(Inputs(spark, root).current_of("i94port", "arrdate"))
 
 
 def daily_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    series = timeseries.rolling_7day_arrivals_by_port(Inputs(spark, root).current)
+    series = timeseries.rolling_7day_arrivals_by_port(Inputs(spark, root).current_of("i94port", "arrdate"))
     return timeseries.daily_count_anomalies(series)
 
 
 def month_over_month_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.month_over_month_by_state(Inputs(spark, root).current)
+    return timeseries.month_over_month_by_state(Inputs(spark, root).current_of("i94addr", "i94mon"))
 
 
 def overstay_candidates(spark: SparkSession, root: str,
                         as_of: _dt.date = _dt.date(2017, 6, 30)) -> DataFrame:
-    return timeseries.overstay_candidates(Inputs(spark, root).current, as_of)
+    return timeseries.overstay_candidates(Inputs(spark, root).current_of("i94port", "i94res", "visatype", "depdate", "dtaddto"), as_of)
 
 
 def late_filed_records(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.late_filed_records(Inputs(spark, root).arrivals.distinct())
+    return timeseries.late_filed_records(
+        distinct_rows(Inputs(spark, root).arrivals, ["i94yr", "i94mon", "arrdate"]))
 
 
 # --- climate ---------------------------------------------------------------------
@@ -270,23 +285,23 @@ def temperature_gap_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_travellers_by_port(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_travellers_by_port(Inputs(spark, root).current)
+    return approx.approx_distinct_travellers_by_port(Inputs(spark, root).current_of("i94port", "admnum"))
 
 
 def approx_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_stay_quantiles(Inputs(spark, root).current)
+    return approx.approx_stay_quantiles(Inputs(spark, root).current_of("i94visa", "arrdate", "depdate"))
 
 
 def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_routes(Inputs(spark, root).current)
+    return approx.approx_top_routes(Inputs(spark, root).current_of("i94res", "i94port"))
 
 
 def stratified_sample_by_port(spark: SparkSession, root: str) -> DataFrame:
-    return approx.stratified_sample_by_port(Inputs(spark, root).current)
+    return approx.stratified_sample_by_port(Inputs(spark, root).current_of("i94port"))
 
 
 def traveller_record_linkage(spark: SparkSession, root: str) -> DataFrame:
-    return linkage.link_records(Inputs(spark, root).arrivals.distinct())
+    return linkage.link_records(Inputs(spark, root).arrivals.select("cicid", "admnum", "insnum"))
 
 
 
@@ -340,16 +355,16 @@ def climate_city_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def port_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return models.port_profile_clusters(Inputs(spark, root).current)
+    return models.port_profile_clusters(Inputs(spark, root).current_of("i94port", "i94mon", "i94visa"))
 
 
 def overstay_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.overstay_risk_model(Inputs(spark, root).current)
+    return models.overstay_risk_model(Inputs(spark, root).current_of("visatype", "i94res", "i94port", "i94visa", "i94bir", "arrdate", "dtaddto", "depdate"))
 
 
 def stay_length_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.stay_length_model(Inputs(spark, root).current)
+    return models.stay_length_model(Inputs(spark, root).current_of("visatype", "i94res", "i94port", "i94visa", "i94bir", "arrdate", "dtaddto", "depdate"))
 
 
 def port_arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return models.port_arrival_forecast(Inputs(spark, root).current)
+    return models.port_arrival_forecast(Inputs(spark, root).current_of("i94port", "arrdate"))
