@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,34 +152,51 @@ _STATE_SCHEMA = T.StructType([
 _DAY_MS = 86_400_000
 
 
+_INPUT_FIELDS = ["revision", "source_file", "port_code", "state_code", "arrival_day",
+                 "arrival_ms"]
+
+
+def _day(value) -> int | None:
+    """An arrival day from pandas (a float when the column has nulls)."""
+    return None if value is None or value != value else int(value)
+
+
 def _track_current(key: tuple, batches: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
     """Per cicid: keep the current version, emit -1 for a replaced one and +1
-    for the new one.  Exact repeats and older revisions emit nothing."""
+    for the new one.  Exact repeats and older revisions emit nothing.
+
+    Called once per record id, so it walks plain Python values instead of
+    sorting a frame; among equal (revision, source_file) the last row wins.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["revision", "source_file"], kind="mergesort").iloc[-1]
-    new_key = (int(best["revision"]), str(best["source_file"]))
+    best = None
+    for batch in batches:
+        for row in zip(*(batch[c].tolist() for c in _INPUT_FIELDS)):
+            if best is None or (row[0], row[1]) >= (best[0], best[1]):
+                best = row
+    if best is None:
+        return
+    new_key = (int(best[0]), str(best[1]))
     out = []
     old = state.get if state.exists else None
     if old is None or new_key > (int(old[0]), str(old[1])):
         if old is not None:
             out.append((key[0], -1, old[2], old[3], old[4]))
-        out.append((key[0], 1, best["port_code"], best["state_code"],
-                    None if pd.isna(best["arrival_day"]) else int(best["arrival_day"])))
-        arrival_ms = int(best["arrival_ms"])
-        state.update((new_key[0], new_key[1], best["port_code"], best["state_code"],
-                      None if pd.isna(best["arrival_day"]) else int(best["arrival_day"]),
-                      arrival_ms))
+        day = _day(best[4])
+        out.append((key[0], 1, best[2], best[3], day))
+        arrival_ms = int(best[5])
+        state.update((new_key[0], new_key[1], best[2], best[3], day, arrival_ms))
     else:
         arrival_ms = int(old[5])
     # Keep the record while revisions of it can still arrive: until the
     # watermark (itself ``delay`` behind the newest arrival) passes its day.
     state.setTimeoutTimestamp(max(arrival_ms + _DAY_MS, state.getCurrentWatermarkMs() + 1))
     if out:
-        yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
+        yield pd.DataFrame(np.array(out, dtype=object), columns=CHANGE_SCHEMA.fieldNames(),
+                           copy=False)
 
 
 def record_changes(stream: DataFrame, delay: str = "90 days") -> DataFrame:
@@ -290,20 +308,25 @@ def upsert_current(spark: SparkSession, batch: DataFrame, current_root: str,
                    buckets: int = 64) -> None:
     """Merge raw rows into the stored current-records table by ``cicid``.
 
-    The batch is reduced to its latest revision per record, the stored rows of
-    the buckets it touches are read (partition pruning), both are reduced
-    together, and those buckets are replaced (dynamic partition overwrite).
+    The stored rows of the buckets the batch touches are read (partition
+    pruning) and reduced together with the batch rows to the latest revision
+    per record, and those buckets are replaced (dynamic partition overwrite).
+    The rows are shuffled once, by bucket, so each task owns whole buckets,
+    reduces them without a second exchange and writes one file per bucket.
+    Buckets hash ``cicid``, so a record with many revisions stays in one
+    bucket but no bucket holds more than its share of records.  ``buckets``
+    should be well above the number of shuffle partitions on large tables.
     The merged rows are checkpointed first, so the write does not read the
     folders it replaces.  Re-running a batch gives the same table.
     """
-    incoming = (tables.current_records(batch)
-                .withColumn("bucket", bucket_of(buckets=buckets)))
-    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
     schema = T.StructType([*schemas.ARRIVALS.fields,
                            T.StructField("revision", T.IntegerType()),
                            T.StructField("bucket", T.IntegerType())])
+    incoming = batch.withColumns({"revision": revision_of("source_file"),
+                                  "bucket": bucket_of(buckets=buckets)})
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return
     try:
         stored = (spark.read.schema(schema).parquet(current_root)
                   .where(F.col("bucket").isin(touched)))
@@ -311,10 +334,12 @@ def upsert_current(spark: SparkSession, batch: DataFrame, current_root: str,
     except Exception:  # no table yet: the first batch creates it
         stored = spark.createDataFrame([], schema)
     both = stored.select(*schema.fieldNames()).unionByName(incoming.select(*schema.fieldNames()))
-    payload = F.struct(*[F.col(c) for c in schema.fieldNames() if c != "cicid"])
-    merged = (both.groupBy("cicid")
+    payload = F.struct(*[F.col(c) for c in schema.fieldNames() if c not in ("cicid", "bucket")])
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged = (both.repartition(min(partitions, len(touched)), "bucket")
+              .groupBy("bucket", "cicid")
               .agg(F.max_by(payload, F.struct("revision", "source_file")).alias("r"))
-              .select("cicid", "r.*")
+              .select("cicid", "r.*", "bucket")
               .checkpoint())
     write_table(merged, current_root, partition_by=["bucket"])
 
