@@ -1,21 +1,8 @@
 """Linking arrival records that share an admission or INS number.
 
-Records and identifiers form a bipartite graph; the groups are its connected
-components.  They are found by min-label propagation written as DataFrame
-joins and aggregations: every identifier takes the smallest label among its
-records, every record the smallest label among its identifiers, until no
-label changes.  Each round is two shuffles of (record, identifier) pairs,
-aggregated before they move; the number of rounds is the component diameter,
-usually two or three.
-
-Labels are checkpointed after every round (to the session's checkpoint
-folder, which the cluster shares), so the plan of round N does not carry the
-lineage of rounds 1..N-1 and a lost executor replays one round only.
-
-An identifier shared by a third of all records is one hot key: its minimum
-is found by partial aggregation (each task sends one candidate), and the
-label returns to its records through a join against one row per identifier,
-which adaptive execution splits when the record side is skewed.
+Every record is linked to the smallest record id that carries the same
+identifier, which needs one row per (record, identifier) however many records
+share it.  The groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -23,17 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portlake.storage import shared_root
+from portlake.operators.components import connected_components
 
 
-def link_records(records: DataFrame, max_rounds: int = 50) -> DataFrame:
+def link_records(records: DataFrame) -> DataFrame:
     """Connected components of records linked by a shared non-NULL ``admnum``
     or ``insnum``: one row per distinct ``cicid`` with ``group_id`` (smallest
     cicid in its component) and ``group_size`` (distinct cicids in it)."""
-    spark = records.sparkSession
-    shared_root(spark)
-    nodes = records.select("cicid").distinct()
-    edges = (records.select(
+    keyed = (records.select(
         "cicid",
         F.explode(F.array(
             F.when(F.col("admnum").isNotNull() & ~F.isnan("admnum"),
@@ -41,21 +25,10 @@ def link_records(records: DataFrame, max_rounds: int = 50) -> DataFrame:
             F.when(F.col("insnum").isNotNull(), F.concat(F.lit("i:"), F.col("insnum")))))
         .alias("key"))
         .where(F.col("key").isNotNull()).distinct())
-    edges = edges.checkpoint()
-    labels = nodes.select("cicid", F.col("cicid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, "cicid")
-                   .groupBy("key").agg(F.min("label").alias("key_label")))
-        via_keys = (edges.join(key_min, "key")
-                    .groupBy("cicid").agg(F.min("key_label").alias("cand")))
-        updated = (labels.join(via_keys, "cicid", "left")
-                   .select("cicid", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.coalesce(F.col("cand"), F.col("label")) < F.col("label"))
-                           .alias("changed"))
-                   .checkpoint())
-        labels = updated.select("cicid", "label")
-        if updated.where("changed").isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("cicid", F.col("label").alias("group_id"), "group_size"))
+    first = keyed.groupBy("key").agg(F.min("cicid").alias("first"))
+    groups = connected_components(keyed.join(first, "key").select("cicid", "first"))
+    labels = (records.select("cicid").distinct()
+              .join(groups.withColumnRenamed("node", "cicid"), "cicid", "left")
+              .select("cicid", F.coalesce("component", "cicid").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("cicid", "group_id", "group_size")

@@ -9,10 +9,14 @@ single-machine runs and tests work without configuration.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+_MADE: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,36 +36,36 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/portlake/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/portlake/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def stored(table: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``table`` written to a fresh folder and read back, and that folder.
+
+    This ends the lineage: a lost executor rereads files, and the planner sees
+    the size of the files rather than an estimate over all earlier steps.
+    """
+    spark = table.sparkSession
+    path = fresh_dir(spark, name)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path), path
 
 
-_SHIPPED: set[str] = set()
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes a folder that :func:`fresh_dir` named in this process."""
+    if path not in _MADE:
+        raise ValueError(f"not a folder of this run: {path}")
+    _MADE.discard(path)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of every executor.
+    """Make this package's functions usable by the Python workers of every executor.
 
-    Jobs that run Python on executors (pandas functions, keyed state) need the
-    package there.  When it is not installed on the cluster, it is zipped once
-    per application into the shared folder and added with ``addPyFile``.
+    Functions then travel with the job by value, so nothing has to be installed
+    or copied to the executors.
     """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    _SHIPPED.add(sc.applicationId)
-    try:
-        import importlib.util
-        spec = importlib.util.find_spec("portlake")
-        if spec is None or spec.origin is None:
-            return
-        import os
-        import shutil
-        package_dir = os.path.dirname(spec.origin)
-        local_root = tempfile.mkdtemp(prefix="portlake-pkg-")
-        archive = shutil.make_archive(os.path.join(local_root, "portlake"), "zip",
-                                      root_dir=os.path.dirname(package_dir),
-                                      base_dir=os.path.basename(package_dir))
-        sc.addPyFile(archive)
-    except OSError:
-        _SHIPPED.discard(sc.applicationId)
-        raise
+    cloudpickle.register_pickle_by_value(sys.modules["portlake"])
