@@ -11,12 +11,19 @@ from pyspark.sql.types import StructType
 from portlake.storage import ship_package
 
 #: Rows handled at once, so that long texts cannot pile up in memory.
-ROWS = 500
+ROWS = 200
 
 _ARROW = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
           "binary": pa.binary(), "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32())}
 
 
+def _values(column: pa.Array) -> list:
+    """Python values; lists of numbers stay numpy arrays."""
+    if pa.types.is_list(column.type):
+        return [v.values.to_numpy(zero_copy_only=False) if v.is_valid else None for v in column]
+    return column.to_pylist()
+
+
 def add_columns(table: DataFrame, source: str, new: dict[str, str],
                 start: Callable[[], Callable[[list], list[tuple]]]) -> DataFrame:
     """``table`` with the columns ``new`` (name to type) computed from column ``source``.
@@ -37,7 +44,7 @@ def add_columns(table: DataFrame, source: str, new: dict[str, str],
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                made = list(zip(*compute(part.column(source).to_pylist()), strict=True))
+                made = list(zip(*compute(_values(part.column(source))), strict=True))
                 yield pa.RecordBatch.from_arrays(
                     part.columns + [pa.array(v, t) for v, t in zip(made, types, strict=True)],
                     names=[*kept, *new])
