@@ -151,3 +151,14 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "n_words", "n_hit", "item_ids",
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
         F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("copy")).drop("copy")
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those whose text :func:`contamination` finds contaminated.
+
+    Texts are judged, so rows without doc_id or with a repeated one are no exception.
+    """
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = contamination(texts, benchmark).filter("contaminated").select("doc_id").distinct()
+    marked = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("doc_id"))
+    return marked.join(found, "doc_id", "left_anti").select("row.*")

@@ -54,6 +54,17 @@ def canonical_links(pages: DataFrame) -> DataFrame:
             .filter("from_url is not null and to_url <> ''"))
 
 
+def plain_url_links(pages: DataFrame) -> DataFrame:
+    """(from_url, to_url) from each URL of ``pages`` to its plain form, which servers redirect between.
+
+    The plain form has https, no ``www.``, fragment, tracking parameters or final slash.
+    """
+    plain = F.regexp_replace("url", r"(?i)^https?://(www\.)?", "https://")
+    for extra in (r"#.*$", r"(?<=[?&])(utm_\w+|ref)=[^&]*(&|$)", r"[?&]$", r"/$"):
+        plain = F.regexp_replace(plain, extra, "")
+    return pages.select(F.col("url").alias("from_url"), plain.alias("to_url")).filter("from_url like '%://%'")
+
+
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:
     """page_id, host, path, rule and verdict for each row of ``pages`` (page_id, url).
 
