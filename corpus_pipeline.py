@@ -20,7 +20,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.quality(docs).filter("kept").select(docs.columns)
+    return quality.quality(docs.select("lang", "text", F.struct("*").alias("row"))).filter("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.train(docs)
     if not model.languages:
         return docs
-    return (language.identify(docs, model).filter(F.col("score") >= MIN_LANGUAGE_SCORE).select(docs.columns))
+    found = language.identify(docs.select("text", F.struct("*").alias("row")), model)
+    return found.filter(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

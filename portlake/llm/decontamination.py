@@ -6,24 +6,25 @@ any occurrence of a window.
 
 Documents and items are fingerprinted alike: every run of ``GRAM`` words is
 hashed, and of every ``PICK`` neighbouring hashes only the smallest is kept.
-Two texts that share ``GRAM + PICK - 1`` words in a row therefore share a kept
-hash, so no window can be missed, while only a third of the hashes reach the
-join.  Each shared hash is then extended word by word to both sides, which
-decides the exact hit words.  All of it is built-in column functions.
+Two texts that share ``SPAN = GRAM + PICK - 1`` words in a row therefore share a
+kept hash, so no window can be missed, while only a quarter of the hashes reach
+the join.  A kept hash takes the hashes of the words around it along, so that a
+match is extended word by word without the texts.  Items shorter than a window
+are hashed whole and looked up at every word.  All of it is built-in column
+functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = 13
-GRAM = 4
-PICK = 5
-#: Words to either side of a shared run that can belong to a window with it.
+GRAM = 6
+PICK = 8
+SPAN = GRAM + PICK - 1
+#: Words before a shared run that can belong to a window with it.
 REACH = SPAN - GRAM
 #: Item fingerprints sent to the executors at once (about 500 bytes each).
 BLOCK_ROWS = 100_000
@@ -32,73 +33,79 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _KEY = ["doc_id", "text_hash", "n_words"]
 
 
-def _with_words(texts: DataFrame) -> DataFrame:
-    """Adds ``words`` and ``hashes``, a case-blind hash of each word."""
-    parts = F.split(F.coalesce("text", F.lit("")), _SEPARATORS)
-    # only the first and the last part can be empty
-    first, last = (F.when(F.element_at("words", i) == "", 1).otherwise(0) for i in (1, -1))
-    return (texts.withColumn("words", parts)
-            .withColumn("words", F.slice("words", first + 1, F.greatest(F.size("words") - first - last, F.lit(0))))
-            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.lower(w)))))
+def _plain(word: Column) -> Column:
+    """``word`` with A-Z, and no other letters, in lower case."""
+    return (F.when(F.octet_length(word) == F.length(word), F.lower(word))
+            .otherwise(F.translate(word, ascii_uppercase, ascii_lowercase)))
 
 
-def _runs(length: int) -> Column:
-    """For each position, the hash of ``length`` words above the position itself."""
-    return F.transform("hashes", lambda x, i: F.shiftleft(
-        F.hash(x, *[F.get("hashes", i + k) for k in range(1, length)]).cast("long"), 32)
-        .bitwiseOR(i.cast("long")))
+def _with_words(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``hashes``, one per word, in place of the text."""
+    # only the first and the last part can be empty
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), _SEPARATORS), lambda w: w != "")
+    return texts.withColumn("hashes", F.transform(words, lambda w: F.xxhash64(_plain(w)))).drop("text")
 
 
-def _picked(runs: str) -> Column:
-    """The smallest of each ``PICK`` neighbouring runs, each one once."""
-    return F.array_distinct(F.transform(runs, lambda x, i: F.least(
-        x, *[F.get(runs, i + k) for k in range(1, PICK)])))
+def _picked() -> Column:
+    """The kept ones of ``runs``, with the words before them (nearest first) and from their start on."""
+    smallest = F.array_distinct(F.transform("runs", lambda x, i: F.least(
+        x, *[F.get("runs", i + k) for k in range(1, PICK)])))
 
+    def around(run: Column) -> Column:
+        start = run.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+        before = F.slice("hashes", F.greatest(start - REACH, F.lit(0)) + 1, F.least(start, F.lit(REACH)))
+        return F.struct(F.lit(SPAN).alias("length"), F.shiftright(run, 32).alias("hash"), start.alias("start"),
+                        F.reverse(before).alias("before"), F.slice("hashes", start + 1, F.lit(SPAN)).alias("onward"))
 
-def _split_picked() -> list[Column]:
-    return [F.shiftright("run", 32).cast("int").alias("hash"),
-            F.col("run").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("start")]
+    return F.transform(smallest, around)
 
 
-def _context(length: int) -> Column:
-    """The words before, in and after the run at ``start``, nearest first."""
-    start = F.col("start")
-    return F.struct(
-        F.slice("words", F.greatest(start - REACH, F.lit(0)) + 1, F.least(start, F.lit(REACH))).alias("before"),
-        F.slice("words", start + 1, F.lit(length)).alias("run"),
-        F.slice("words", start + length + 1, F.lit(REACH)).alias("after"))
+def _whole(length: int) -> Column:
+    """Every run of ``length`` words, in the form of :func:`_picked` but without the words around."""
+    none = F.lit(None).cast("array<bigint>")
+    starts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (length - 1), F.lit(0)))
+    return F.transform(starts, lambda x, i: F.struct(
+        F.lit(length).alias("length"), F.xxhash64(x, *[F.get("hashes", i + k) for k in range(1, length)]).alias("hash"),
+        i.alias("start"), none.alias("before"), none.alias("onward")))
 
 
-def _plain(words: Column) -> Column:
-    return F.transform(words, lambda w: F.translate(w, ascii_uppercase, ascii_lowercase))
+def _prints(texts: DataFrame, short: list[int]) -> DataFrame:
+    """One row per fingerprint of ``texts``, and of each run as long as one of the ``short`` items."""
+    runs = F.transform("hashes", lambda x, i: F.shiftleft(
+        F.hash(x, *[F.get("hashes", i + k) for k in range(1, GRAM)]).cast("long"), 32).bitwiseOR(i.cast("long")))
+    others = [c for c in texts.columns if c != "hashes"]
+    # explode_outer: for explode, Spark would add a filter that computes the array again
+    return (texts.withColumn("runs", runs)
+            .select(*others, F.explode_outer(F.concat(_picked(), *map(_whole, short))).alias("print"))
+            .select(*others, "print.*"))
 
 
-def _matching(a: Column, b: Column) -> Column:
-    """How many leading words two lists share."""
-    differs = F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y))
-    at = F.array_position(differs, True).cast("int")
+def _item_prints(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The fingerprints of the items, and the lengths of those shorter than a window."""
+    items = _with_words(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text"))
+    size = F.size("hashes")
+    short = sorted(r[0] for r in items.filter((size > 0) & (size < SPAN)).select(size).distinct().collect())
+    prints = _prints(items.filter(size >= SPAN), [])
+    for length in short:
+        whole = items.filter(size == length).select("item_id", F.explode(_whole(length)).alias("print"))
+        prints = prints.union(whole.select("item_id", "print.*"))
+    return prints.select("length", "hash", "item_id", F.col("before").alias("item_before"),
+                         F.col("onward").alias("item_onward")).distinct(), short
+
+
+def _matching(a: str, b: str) -> Column:
+    """How many leading values two lists share; NULL if they are NULL."""
+    at = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")
     return F.when(at == 0, F.least(F.size(a), F.size(b))).otherwise(at - 1)
 
 
-def _hit_stretches(documents: DataFrame, prints: DataFrame, length: int, least: int) -> DataFrame:
-    """(document key, item_id, start, end) of matches of at least ``least`` words."""
-    found = (documents.join(F.broadcast(prints), "hash")
-             .select(*_KEY, "item_id", "start", "item", _context(length).alias("doc")))
-    doc, item = F.col("doc"), F.col("item")
-    same = found.filter(_plain(doc["run"]) == _plain(item["run"]))
-    left = _matching(_plain(F.reverse(doc["before"])), _plain(F.reverse(item["before"])))
-    right = _matching(_plain(doc["after"]), _plain(item["after"]))
-    if least == length:
-        left = right = F.lit(0)
-    return (same.select(*_KEY, "item_id", (F.col("start") - left).alias("start"),
-                        (F.col("start") + length + right).alias("end"))
-            .filter(F.col("end") - F.col("start") >= least))
-
-
-def _blocks(prints: DataFrame) -> list[DataFrame]:
-    """``prints`` in parts that are small enough to broadcast."""
-    n = -(-prints.count() // BLOCK_ROWS)
-    return [prints.filter(F.pmod(F.xxhash64("item_id", "hash", "item"), F.lit(n)) == b) for b in range(n)]
+def _stretches(prints: DataFrame, items: DataFrame) -> DataFrame:
+    """(document key, item_id, start, end) of whole windows that documents share with ``items``."""
+    start = F.col("start") - F.coalesce(_matching("before", "item_before"), F.lit(0))
+    end = F.col("start") + F.coalesce(_matching("onward", "item_onward"), F.col("length"))
+    return (prints.join(F.broadcast(items), ["length", "hash"])
+            .select(*_KEY, "item_id", "length", start.alias("start"), end.alias("end"))
+            .filter("end - start >= length").drop("length"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -113,36 +120,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     executors in blocks of ``BLOCK_ROWS`` fingerprints, so it may be of any size;
     every block is one more pass over the documents.
     """
-    items = _with_words(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text"))
+    items, short = _item_prints(benchmark)
     words = (_with_words(documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
-             .withColumn("n_words", F.size("words").cast("long")))
-    lengths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(SPAN))).distinct().collect()]
-    found = []
-    # explode_outer: for explode, Spark would add a filter that computes the runs again
-    for least in sorted(n for n in lengths if n):
-        length = GRAM if least == SPAN else least
-        choose = _picked if least == SPAN else F.col
-
-        def runs(texts: DataFrame) -> DataFrame:
-            return texts.withColumn("runs", _runs(length)).withColumn("runs", choose("runs"))
-
-        whole = F.size("words") >= SPAN if least == SPAN else F.size("words") == least
-        prints = (runs(items.filter(whole)).select("item_id", "words", F.explode_outer("runs").alias("run"))
-                  .select("item_id", "words", *_split_picked())
-                  .filter((F.lit(least == SPAN)) | (F.col("start") == 0))
-                  .select("hash", "item_id", _context(length).alias("item")).distinct())
-        spread = (runs(words).select(*_KEY, "words", F.explode_outer("runs").alias("run"))
-                  .select(*_KEY, "words", *_split_picked()))
-        found += [_hit_stretches(spread, block, length, least) for block in _blocks(prints)]
-    parts = F.split(F.coalesce("text", F.lit("")), _SEPARATORS)
-    empty = [F.when(F.element_at("parts", i) == "", 1).otherwise(0) for i in (1, -1)]
-    every = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), parts.alias("parts"))
-             .select("doc_id", "text_hash",
-                     F.greatest(F.size("parts") - empty[0] - empty[1], F.lit(0)).cast("long").alias("n_words"),
-                     F.lit(None).cast("string").alias("item_id"),
-                     F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end")))
+             .withColumn("n_words", F.size("hashes").cast("long")))
+    prints = _prints(words, short)
+    nothing = [F.lit(None).cast(t).alias(n) for n, t in (("item_id", "string"), ("start", "int"), ("end", "int"))]
+    found = words.select(*_KEY, *nothing)
+    blocks = -(-items.count() // BLOCK_ROWS)
+    for block in range(blocks):
+        part = items.filter(F.pmod(F.xxhash64("item_id", "hash", "item_onward"), F.lit(blocks)) == block)
+        found = found.union(_stretches(prints, part))
     hit = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1))))
-    per_text = (reduce(DataFrame.unionByName, found, every).groupBy(*_KEY)
+    per_text = (found.groupBy(*_KEY)
                 .agg(F.collect_set(F.when(F.col("item_id").isNotNull(), F.struct("start", "end"))).alias("spans"),
                      F.array_sort(F.collect_set("item_id")).alias("item_ids"),
                      F.count_if(F.col("item_id").isNull()).cast("int").alias("rows"))

@@ -95,6 +95,8 @@ def train(documents: DataFrame) -> LanguageModel:
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["lang"].unique())
     counts, texts = np.zeros((len(languages), BUCKETS)), np.zeros(len(languages))
+    if not languages:
+        return LanguageModel(languages, counts, texts)
     where = rows["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     bucket, n = rows["bucket"].to_numpy(), rows["n"].to_numpy()
     texts[where[bucket < 0]] = n[bucket < 0]

@@ -67,7 +67,8 @@ def _records(pages: DataFrame) -> DataFrame:
             .select(F.concat(F.concat_ws(_END, F.lit("WARC/1.1"), *lines), F.lit(_END * 2), "block").alias("value")))
 
 
-def write_archives(pages: DataFrame, path: str, shared_from: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, shared_from: int = 0,
+                   compression: str = "gzip") -> None:
     """Writes each row of ``pages`` (page_id, url, html) as a record below ``path``.
 
     Of pages with equal html of at least ``shared_from`` bytes, the one with the
@@ -75,6 +76,7 @@ def write_archives(pages: DataFrame, path: str, shared_from: int = 0) -> None:
     shorter html all hold theirs.  A NULL html counts as empty, a NULL url leaves
     the header out.  A repeated row is a further record of the same kind.  A row
     without page_id has no identifier in its record.  Other columns are ignored.
+    ``compression`` holds for each file as a whole; ``none`` suits tools that seek.
     """
     pages = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
              .withColumn("digest", base32_sha1(F.col("html"))))
@@ -83,7 +85,8 @@ def write_archives(pages: DataFrame, path: str, shared_from: int = 0) -> None:
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     revisits = (digests.join(first, "digest").filter("page_id > refers_to")
                 .select("page_id", "digest", "refers_to").distinct())
-    _records(pages.join(revisits, ["page_id", "digest"], "left")).write.option("lineSep", _END * 2).text(path)
+    (_records(pages.join(revisits, ["page_id", "digest"], "left"))
+     .write.option("lineSep", _END * 2).option("compression", compression).text(path))
 
 
 class _File(InputPartition):
