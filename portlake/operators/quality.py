@@ -50,7 +50,7 @@ def null_profile(df: DataFrame) -> DataFrame:
                       [f.name for f in fields], ["rows", "null_rows"])
     return long.select("column_name", F.col("rows").cast("long"),
                        F.col("null_rows").cast("long"),
-                       (F.col("null_rows") / F.col("rows")).alias("null_fraction"))
+                       F.try_divide("null_rows", "rows").alias("null_fraction"))
 
 
 def constant_columns(df: DataFrame) -> DataFrame:

@@ -49,7 +49,20 @@ def fact_immigration(arrivals: DataFrame, with_id: bool = True) -> DataFrame:
     fact = arrivals.distinct().select(*fact_columns())
     if not with_id:
         return fact
-    return fact.select(F.monotonically_increasing_id().alias("immigration_id"), "*")
+    # months are loaded separately, so each one has a range of ids of its own
+    month = (F.col("year") - 1970) * 12 + F.col("month")
+    own_range = F.shiftleft(F.coalesce(month, F.lit(0)).cast("long"), 51)
+    return fact.select((own_range + F.monotonically_increasing_id()).alias("immigration_id"), "*")
+
+
+def fact_rows(arrivals: DataFrame, *columns: str) -> DataFrame:
+    """The fact's rows with only ``columns`` of it.
+
+    Rows equal in (cicid, source_file) are copies, so removing repeats moves
+    these columns and that pair instead of every delivered column.
+    """
+    typed = arrivals.select("source_file", *fact_columns())
+    return typed.select("source_file", *dict.fromkeys(["cicid", *columns])).distinct().select(*columns)
 
 
 def dim_code_list(lines: DataFrame, which: str) -> DataFrame:

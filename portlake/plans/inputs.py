@@ -55,6 +55,10 @@ class Inputs:
     def fact(self) -> DataFrame:
         return tables.fact_immigration(self.arrivals)
 
+    def fact_of(self, *columns: str) -> DataFrame:
+        """The fact's rows carrying only ``columns``."""
+        return tables.fact_rows(self.arrivals, *columns)
+
     @cached_property
     def code_lists(self) -> DataFrame:
         return labels.label_code_lists(self.label_lines)

@@ -33,6 +33,11 @@ def distinct_rows(arrivals: DataFrame, columns: list[str]) -> DataFrame:
 # --- reading and building tables -------------------------------------------------
 
 
+def _stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One warehouse table, stored under a new folder of the shared store and read back."""
+    return warehouse.build_table(spark, root, fresh_dir(spark, "warehouse"), name)
+
+
 def scan_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Arrival records read with the declared schema, NaN turned into NULL."""
     return raw.scan_arrivals(spark, root)
@@ -40,7 +45,7 @@ def scan_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_immigration(spark: SparkSession, root: str) -> DataFrame:
     """The arrivals fact: distinct raw rows, typed, with a unique id."""
-    return Inputs(spark, root).fact
+    return _stored_table(spark, root, "immigration")
 
 
 def label_code_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -49,31 +54,31 @@ def label_code_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_countries(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dim("countries")
+    return _stored_table(spark, root, "countries")
 
 
 def dim_city(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dim("city")
+    return _stored_table(spark, root, "city")
 
 
 def dim_mode(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dim("mode")
+    return _stored_table(spark, root, "mode")
 
 
 def dim_state(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dim("state")
+    return _stored_table(spark, root, "state")
 
 
 def dim_visa(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dim("visa")
+    return _stored_table(spark, root, "visa")
 
 
 def dim_temperature(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dim_temperature
+    return _stored_table(spark, root, "temperature")
 
 
 def dim_demographic(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).dim_demographic
+    return _stored_table(spark, root, "demographic")
 
 
 def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +91,7 @@ def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def state_comparison(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return analytics.state_comparison(i.fact, i.dim("state"), i.dim_demographic)
+    return analytics.state_comparison(i.fact_of("state_code"), i.dim("state"), i.dim_demographic)
 
 
 def top_states_foreign_born(spark: SparkSession, root: str) -> DataFrame:
@@ -95,12 +100,12 @@ def top_states_foreign_born(spark: SparkSession, root: str) -> DataFrame:
 
 def top_states_arrivals(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return analytics.top_states_arrivals(i.fact, i.dim("state"))
+    return analytics.top_states_arrivals(i.fact_of("state_code"), i.dim("state"))
 
 
 def top_k_overlap(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return analytics.top_k_overlap(i.fact, i.dim("state"), i.dim_demographic)
+    return analytics.top_k_overlap(i.fact_of("state_code"), i.dim("state"), i.dim_demographic)
 
 
 def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -184,10 +189,7 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Distinct arrival rows that break a validation rule, with the first rule."""
-    i = Inputs(spark, root)
-    rows = distinct_rows(i.arrivals, ["i94port", "depdate", "arrdate", "i94bir"])
-    _, rejected = quality.split_valid(rows, i.dim("city"))
-    return rejected
+    return warehouse.route_arrivals(spark, root, fresh_dir(spark, "warehouse"))
 
 
 # --- demographics --------------------------------------------------------------
@@ -214,7 +216,7 @@ def arrivals_per_capita(spark: SparkSession, root: str) -> DataFrame:
 
 def arrivals_by_demography(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return demography.arrivals_by_demography(i.fact, i.dim("countries"), i.dim_demographic)
+    return demography.arrivals_by_demography(i.fact_of("state_code", "origin_country_code"), i.dim("countries"), i.dim_demographic)
 
 
 # --- time series ---------------------------------------------------------------
@@ -261,7 +263,7 @@ def port_city_state(spark: SparkSession, root: str) -> DataFrame:
 
 def arrivals_by_climate(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return climate.arrivals_by_climate(i.fact, climate.port_city_state(i.dim("city")),
+    return climate.arrivals_by_climate(i.fact_of("port_code", "month", "arrival_date"), climate.port_city_state(i.dim("city")),
                                        i.dim_temperature)
 
 
@@ -330,7 +332,7 @@ def check_all_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def check_left_join(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return warehouse.check_left_join(i.fact, i.dim("state"))
+    return warehouse.check_left_join(i.fact_of("state_code"), i.dim("state"))
 
 
 def refresh_month(spark: SparkSession, root: str) -> DataFrame:

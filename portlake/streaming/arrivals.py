@@ -2,48 +2,33 @@
 
 Arrival files land in one folder (Parquet, with the declared arrivals schema,
 optionally laid out as ``source_file=NAME`` sub-folders).  Every job reads that
-folder as a file stream, keeps its progress and its state in a checkpoint
-folder, and writes results that a restart with the same checkpoint continues
-rather than repeats:
+folder as a file stream and keeps its progress in a checkpoint folder, so a
+restart continues rather than repeats:
 
 * file progress is the file source's own log, so a file is read exactly once;
 * sinks are either Spark's file sink (exactly-once) or ``foreachBatch`` writes
   into a folder named by the batch id, replaced when a batch is replayed, so a
   replay after a failure overwrites instead of appending twice.
 
-State is bounded by event time.  Rows carry the first day of their delivering
-file's month (``file_month``) and their arrival day (``arrival_ts``);
-watermarks on those columns let Spark drop state for months that can no
-longer receive rows, so state holds a few months of records, not the history.
-
-Records that are revised (same ``cicid``, a later ``_rN`` file) replace their
-earlier version.  :func:`record_changes` keeps the current version of every
-record in keyed state (``applyInPandasWithState``) and emits a retraction of
-the old version and an insertion of the new one.  Counts built from those
-change rows are exact under revisions, and each micro-batch folds its changes
-into a small delta table keyed by the report's key.
+A file may land however late: no row is dropped for its age.  Revised records
+(same ``cicid``, a later ``_rN`` file) are not rewritten in place.  Each batch
+appends the versions that it brings, and a reader takes the latest version of
+each record.  A batch thus costs as much as its own rows, whatever is stored.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from portlake import schemas
-from portlake.functions.columns import nan_to_null, revision_of, sas_date, to_int
-from portlake.operators import quality, tables
+from portlake.functions.columns import sas_date
+from portlake.operators import quality, tables, timeseries
 from portlake.sources.files import write_table
-from portlake.storage import shared_root, ship_package
 
-SAS_EPOCH = _dt.date(1960, 1, 1)
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrival_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -55,23 +40,12 @@ def arrival_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1
             .select(*schemas.ARRIVALS.fieldNames()))
 
 
-def with_event_times(stream: DataFrame) -> DataFrame:
-    """Add ``file_month`` (first day of the delivering file's month) and
-    ``arrival_ts`` (the arrival day) as timestamps for watermarks."""
-    month = F.make_date(to_int("i94yr"), to_int("i94mon"), F.lit(1))
-    return stream.withColumns({
-        "file_month": F.to_timestamp(month),
-        "arrival_ts": F.to_timestamp(sas_date("arrdate")),
-    })
-
-
-def distinct_rows(stream: DataFrame, delay: str = "93 days") -> DataFrame:
+def distinct_rows(stream: DataFrame) -> DataFrame:
     """Each row once: rows equal in (cicid, source_file) are copies, so that pair
-    identifies a row.  The delivering month is part of the key and carries the
-    watermark, so a month's keys leave the state once later months have
-    landed for ``delay``."""
-    timed = with_event_times(stream).withWatermark("file_month", delay)
-    return timed.dropDuplicates(["cicid", "source_file", "file_month"])
+    identifies a row.  The pairs seen stay in disk-backed state for good, as a
+    copy can come at any time."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _DISK_STATE)
+    return stream.dropDuplicates(["cicid", "source_file"])
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -101,7 +75,7 @@ def start_quarantine(stream: DataFrame, ports: DataFrame, fact_root: str, quaran
     ``ports`` is the fixed port code list, broadcast into every batch.  Both
     tables get one folder per batch id, replaced if the batch is replayed.
     """
-    rows = distinct_rows(stream).drop("file_month", "arrival_ts")
+    rows = distinct_rows(stream)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         checked = quality.with_rejection_reason(batch, ports).persist()
@@ -130,247 +104,65 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
         "cicid", "source_file", "reason")
 
 
-# --- current records as change rows -------------------------------------------------
+# --- stored versions of the records ---------------------------------------------------
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("cicid", T.DoubleType()),
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("port_code", T.StringType()),
-    T.StructField("state_code", T.StringType()),
-    T.StructField("arrival_day", T.IntegerType()),
-])
+def append_versions(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Store the distinct ``rows`` of one batch; a replay of the batch replaces them."""
+    write_table(rows.distinct(), _batch_path(root, batch_id))
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("revision", T.IntegerType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("port_code", T.StringType()),
-    T.StructField("state_code", T.StringType()),
-    T.StructField("arrival_day", T.IntegerType()),
-    T.StructField("arrival_ms", T.LongType()),
-])
 
-_DAY_MS = 86_400_000
+def read_versions(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """All stored rows, with the arrival columns that were stored."""
+    names = columns or schemas.ARRIVALS.fieldNames()
+    return spark.read.schema(T.StructType([schemas.ARRIVALS[n] for n in names])).parquet(root).select(*names)
 
 
-_INPUT_FIELDS = ["revision", "source_file", "port_code", "state_code", "arrival_day",
-                 "arrival_ms"]
+def read_current(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The latest stored version of each record."""
+    return tables.current_records(read_versions(spark, root, columns), columns)
 
 
-def _day(value) -> int | None:
-    """An arrival day from pandas (a float when the column has nulls)."""
-    return None if value is None or value != value else int(value)
+#: What the running counts need to know of a record.
+COUNTED_COLUMNS = ["cicid", "arrdate", "i94port", "i94addr", "source_file"]
 
 
-def _track_current(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per cicid: keep the current version, emit -1 for a replaced one and +1
-    for the new one.  Exact repeats and older revisions emit nothing.
+def start_counts(stream: DataFrame, root: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Keep what :func:`port_daily_counts` and :func:`state_running_totals` count up to date."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        append_versions(batch.select(*COUNTED_COLUMNS), root, batch_id)
 
-    Called once per record id, so it walks plain Python values instead of
-    sorting a frame; among equal (revision, source_file) the last row wins.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = None
-    for batch in batches:
-        for row in zip(*(batch[c].tolist() for c in _INPUT_FIELDS)):
-            if best is None or (row[0], row[1]) >= (best[0], best[1]):
-                best = row
-    if best is None:
-        return
-    new_key = (int(best[0]), str(best[1]))
-    out = []
-    old = state.get if state.exists else None
-    if old is None or new_key > (int(old[0]), str(old[1])):
-        if old is not None:
-            out.append((key[0], -1, old[2], old[3], old[4]))
-        day = _day(best[4])
-        out.append((key[0], 1, best[2], best[3], day))
-        arrival_ms = int(best[5])
-        state.update((new_key[0], new_key[1], best[2], best[3], day, arrival_ms))
-    else:
-        arrival_ms = int(old[5])
-    # Keep the record while revisions of it can still arrive: until the
-    # watermark (itself ``delay`` behind the newest arrival) passes its day.
-    state.setTimeoutTimestamp(max(arrival_ms + _DAY_MS, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(np.array(out, dtype=object), columns=CHANGE_SCHEMA.fieldNames(),
-                           copy=False)
-
-
-def record_changes(stream: DataFrame, delay: str = "90 days") -> DataFrame:
-    """Change rows (cicid, sign, port_code, state_code, arrival_day) of the
-    current records: +1 when a record first lands or a later revision replaces
-    it, -1 for the version it replaces.  Records up to ``delay`` older than the
-    newest arrival seen still count."""
-    ship_package(stream.sparkSession)
-    timed = with_event_times(stream).withWatermark("arrival_ts", delay)
-    keyed = timed.select(
-        "cicid", "arrival_ts",
-        revision_of("source_file").alias("revision"), "source_file",
-        F.col("i94port").alias("port_code"), F.col("i94addr").alias("state_code"),
-        F.datediff(sas_date("arrdate"), F.lit(SAS_EPOCH)).alias("arrival_day"),
-        F.unix_millis("arrival_ts").alias("arrival_ms"))
-    return (keyed.groupBy("cicid")
-            .applyInPandasWithState(_track_current, CHANGE_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def _start_delta_job(changes: DataFrame, keys: list[str], deltas_root: str, checkpoint: str,
-                     available_now: bool) -> StreamingQuery:
-    """Fold each batch's change rows into one delta row per key, stored under the
-    batch id.  A report is the sum of the deltas per key."""
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.groupBy(*keys).agg(F.sum("sign").cast("long").alias("delta"))
-                 .where(F.col("delta") != 0))
-        write_table(delta, _batch_path(deltas_root, batch_id))
-
-    writer = changes.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _read_deltas(spark: SparkSession, deltas_root: str, keys: T.StructType) -> DataFrame:
-    schema = T.StructType([*keys.fields, T.StructField("delta", T.LongType())])
-    return spark.read.schema(schema).parquet(deltas_root).select(*schema.fieldNames())
-
-
-# --- daily counts per port ------------------------------------------------------------
-
-_PORT_DAY = T.StructType([T.StructField("port_code", T.StringType()),
-                          T.StructField("arrival_day", T.IntegerType())])
-
-
-def start_port_daily_counts(stream: DataFrame, deltas_root: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Keep daily arrival counts per port as files land."""
-    return _start_delta_job(record_changes(stream), ["port_code", "arrival_day"], deltas_root,
-                            checkpoint, available_now)
-
-
-def port_daily_counts(spark: SparkSession, deltas_root: str) -> DataFrame:
-    """Current daily counts: the deltas summed per (port, day), zero rows dropped."""
-    d = _read_deltas(spark, deltas_root, _PORT_DAY)
-    return (d.groupBy("port_code", "arrival_day").agg(F.sum("delta").alias("arrivals"))
-            .where(F.col("arrivals") > 0)
-            .select("port_code", F.date_add(F.lit(SAS_EPOCH), F.col("arrival_day"))
-                    .alias("arrival_date"), F.col("arrivals").cast("long")))
+def port_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port and day over the records that have landed."""
+    return timeseries.daily_arrivals_by_port(read_current(spark, root, COUNTED_COLUMNS))
 
 
-# --- running totals per state --------------------------------------------------------
-
-_STATE_PORT_DAY = T.StructType([T.StructField("state_code", T.StringType()),
-                                T.StructField("port_code", T.StringType()),
-                                T.StructField("arrival_day", T.IntegerType())])
-
-
-def start_state_running_totals(stream: DataFrame, deltas_root: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Keep per (state, port, day) counts as files land; totals derive from them.
-
-    Distinct ports and the latest day cannot be retracted from a running
-    maximum or a distinct count, so the stored grain keeps the port and day;
-    it is bounded by states x ports x days, not by the number of records.
-    """
-    return _start_delta_job(record_changes(stream), ["state_code", "port_code", "arrival_day"],
-                            deltas_root, checkpoint, available_now)
-
-
-def state_running_totals(spark: SparkSession, deltas_root: str) -> DataFrame:
+def state_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per state of address: arrivals, distinct non-null ports, latest arrival."""
-    d = _read_deltas(spark, deltas_root, _STATE_PORT_DAY)
-    live = (d.groupBy("state_code", "port_code", "arrival_day")
-            .agg(F.sum("delta").alias("n")).where(F.col("n") > 0))
-    return (live.groupBy("state_code")
-            .agg(F.sum("n").cast("long").alias("arrivals"),
-                 F.countDistinct("port_code").alias("ports"),
-                 F.max("arrival_day").alias("last_day"))
-            .select("state_code", "arrivals", "ports",
-                    F.date_add(F.lit(SAS_EPOCH), F.col("last_day")).alias("last_arrival")))
+    return (read_current(spark, root, COUNTED_COLUMNS).groupBy(F.col("i94addr").alias("state_code"))
+            .agg(F.count(F.lit(1)).alias("arrivals"), F.countDistinct("i94port").alias("ports"),
+                 F.max(sas_date("arrdate")).alias("last_arrival")))
 
 
 # --- ingesting files into the current-records table ---------------------------------
 
 LOG_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
-                           T.StructField("rows", T.LongType()),
-                           T.StructField("distinct_rows", T.LongType())])
-
-
-def bucket_of(cicid: str = "cicid", buckets: int = 64):
-    """Storage bucket of a record id; the current-records table is partitioned
-    by it so an upsert rewrites only the buckets a batch touches."""
-    return F.pmod(F.xxhash64(F.col(cicid)), F.lit(buckets)).cast("int")
-
-
-def upsert_current(spark: SparkSession, batch: DataFrame, current_root: str,
-                   buckets: int = 64) -> None:
-    """Merge raw rows into the stored current-records table by ``cicid``.
-
-    The stored rows of the buckets the batch touches are read (partition
-    pruning) and reduced together with the batch rows to the latest revision
-    per record, and those buckets are replaced (dynamic partition overwrite).
-    The rows are shuffled once, by bucket, so each task owns whole buckets,
-    reduces them without a second exchange and writes one file per bucket.
-    Buckets hash ``cicid``, so a record with many revisions stays in one
-    bucket but no bucket holds more than its share of records.  ``buckets``
-    should be well above the number of shuffle partitions on large tables.
-    The merged rows are checkpointed first, so the write does not read the
-    folders it replaces.  Re-running a batch gives the same table.
-    """
-    schema = T.StructType([*schemas.ARRIVALS.fields,
-                           T.StructField("revision", T.IntegerType()),
-                           T.StructField("bucket", T.IntegerType())])
-    incoming = batch.withColumns({"revision": revision_of("source_file"),
-                                  "bucket": bucket_of(buckets=buckets)})
-    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        stored = (spark.read.schema(schema).parquet(current_root)
-                  .where(F.col("bucket").isin(touched)))
-        stored.limit(0).collect()
-    except Exception:  # no table yet: the first batch creates it
-        stored = spark.createDataFrame([], schema)
-    both = stored.select(*schema.fieldNames()).unionByName(incoming.select(*schema.fieldNames()))
-    payload = F.struct(*[F.col(c) for c in schema.fieldNames() if c not in ("cicid", "bucket")])
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    merged = (both.repartition(min(partitions, len(touched)), "bucket")
-              .groupBy("bucket", "cicid")
-              .agg(F.max_by(payload, F.struct("revision", "source_file")).alias("r"))
-              .select("cicid", "r.*", "bucket")
-              .checkpoint())
-    write_table(merged, current_root, partition_by=["bucket"])
-
-
-def read_current(spark: SparkSession, current_root: str) -> DataFrame:
-    """The stored current-records table, in the arrivals column order."""
-    cols = [*schemas.ARRIVALS.fieldNames(), "revision"]
-    schema = T.StructType([*schemas.ARRIVALS.fields, T.StructField("revision", T.IntegerType()),
-                           T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(current_root).select(*cols)
+                           T.StructField("rows", T.LongType())])
 
 
 def start_file_ingest(stream: DataFrame, current_root: str, log_root: str, checkpoint: str,
-                      buckets: int = 64, available_now: bool = True) -> StreamingQuery:
-    """Ingest landing files exactly once: log each file's rows and distinct rows,
-    and upsert its records into the current-records table."""
-    spark = stream.sparkSession
-    shared_root(spark)
-
+                      available_now: bool = True) -> StreamingQuery:
+    """Ingest landing files exactly once: count each file's rows and store its records."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*[(nan_to_null(c) if c in schemas.ARRIVAL_NUMERIC_COLUMNS
-                                else F.col(c)).alias(c) for c in schemas.ARRIVALS.fieldNames()])
-        batch = batch.persist()
-        try:
-            log = (batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-                   .join(batch.distinct().groupBy("source_file")
-                         .agg(F.count(F.lit(1)).alias("distinct_rows")), "source_file"))
-            write_table(log, _batch_path(log_root, batch_id))
-            upsert_current(spark, batch, current_root, buckets)
-        finally:
-            batch.unpersist()
+        write_table(batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")),
+                    _batch_path(log_root, batch_id))
+        append_versions(batch, current_root, batch_id)
 
     writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     if available_now:
@@ -378,5 +170,10 @@ def start_file_ingest(stream: DataFrame, current_root: str, log_root: str, check
     return writer.start()
 
 
-def ingest_log(spark: SparkSession, log_root: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(log_root).select(*LOG_SCHEMA.fieldNames())
+def ingest_log(spark: SparkSession, current_root: str, log_root: str) -> DataFrame:
+    """Rows and distinct rows of each delivered file, in however many parts it landed."""
+    rows = (spark.read.schema(LOG_SCHEMA).parquet(log_root)
+            .groupBy("source_file").agg(F.sum("rows").alias("rows")))
+    distinct = (read_versions(spark, current_root, ["cicid", "source_file"]).distinct()
+                .groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows")))
+    return rows.join(distinct, "source_file")
