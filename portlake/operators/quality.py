@@ -9,12 +9,13 @@ first rule it breaks; the code list it checks against is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portlake.functions.columns import nan_to_null, to_int
 from portlake.operators.lookups import code_lookup
+from portlake.storage import stored
 
 
 def _is_double(field: T.StructField) -> bool:
@@ -86,23 +87,51 @@ def distinct_values_profile(df: DataFrame, columns: list[str] = PROFILED_COLUMNS
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, q1, median, q3) of double columns, interpolated at p*(n-1).
+
+    NaN counts as missing; a column without values has no row.  The distinct
+    values are sorted across all tasks, and a value's rank follows from the
+    totals of the tasks before its own, so no task holds a whole column.
+    """
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), nan_to_null(c).alias("value")) for c in columns])).alias("cell"))
+    counts = (cells.select("cell.*").where("value is not null")
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    parts, _ = stored(counts.repartitionByRange("column_name", "value")
+                      .withColumn("part", F.spark_partition_id()), "sorted-values")
+    of_column = Window.partitionBy("column_name")
+    totals = (parts.groupBy("column_name", "part").agg(F.sum("n").alias("total"))
+              .withColumn("size", F.sum("total").over(of_column))
+              .withColumn("earlier", F.sum("total").over(of_column.orderBy("part")) - F.col("total")))
+    within = Window.partitionBy("column_name", "part").orderBy("value")
+    ranked = (parts.join(totals, ["column_name", "part"])
+              .withColumn("end", F.col("earlier") + F.sum("n").over(within))
+              .withColumn("start", F.col("end") - F.col("n")))
+
+    def quantile(p: float):
+        at = F.max("size") - 1
+        low, high = (F.max(F.when((F.col("start") <= rank) & (rank < F.col("end")), F.col("value")))
+                     for rank in (F.floor(p * (F.col("size") - 1)), F.ceil(p * (F.col("size") - 1))))
+        return low + (high - low) * (p * at - F.floor(p * at))
+
+    return ranked.groupBy("column_name").agg(
+        *[quantile(p).alias(name) for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+
+
 def describe_numeric(df: DataFrame) -> DataFrame:
     """count, mean, sample deviation, min, exact quartiles and max per double
-    column, NaN counted as missing.  Quartiles interpolate at p*(n-1)."""
+    column, NaN counted as missing."""
     cols = [f.name for f in df.schema.fields if _is_double(f)]
     aggs = []
     for c in cols:
         v = nan_to_null(c)
         aggs += [F.count(v).alias(f"n__{c}"), F.avg(v).alias(f"mean__{c}"),
                  F.stddev_samp(v).alias(f"stddev__{c}"), F.min(v).alias(f"min__{c}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-                 .alias(f"q__{c}"),
                  F.max(v).alias(f"max__{c}")]
-    wide = df.agg(*aggs)
-    long = _long_form(wide, cols, ["n", "mean", "stddev", "min", "q", "max"])
-    return long.select("column_name", F.col("n").cast("long"), "mean", "stddev", "min",
-                       F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                       F.col("q")[2].alias("q3"), "max")
+    long = _long_form(df.agg(*aggs), cols, ["n", "mean", "stddev", "min", "max"])
+    return (long.join(exact_quartiles(df, cols), "column_name", "left")
+            .select("column_name", F.col("n").cast("long"), "mean", "stddev", "min", "q1", "median", "q3", "max"))
 
 
 # Coded arrival columns and the code list each one is checked against.
