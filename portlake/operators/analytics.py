@@ -200,6 +200,16 @@ def age_band_by_country(current: DataFrame) -> DataFrame:
                          _share_within("arrivals", "country_code").alias("share"))
 
 
+def arrivals_by_age_and_visa(current: DataFrame, visas: DataFrame) -> DataFrame:
+    """Records per visa category and ten-year age band, with the band's share of
+    the category's records.  A missing category is one group without a label."""
+    counts = (current.groupBy(to_int("i94visa").alias("visa_code"), age_band(to_int("i94bir")).alias("band"))
+              .agg(_rows().alias("arrivals")))
+    labelled = counts.join(code_lookup(visas), counts["visa_code"] == visas["code"], "left")
+    return labelled.select("visa_code", "band", "visa", "arrivals",
+                           _share_within("arrivals", "visa_code").alias("share"))
+
+
 def gender_mix_by_country(current: DataFrame) -> DataFrame:
     """Records per citizenship country and recorded sex, with shares."""
     counts = (current.groupBy(to_int("i94cit").alias("country_code"), F.col("gender"))

@@ -145,6 +145,11 @@ def age_band_by_country(spark: SparkSession, root: str) -> DataFrame:
     return analytics.age_band_by_country(Inputs(spark, root).current_of("i94res", "i94bir"))
 
 
+def arrivals_by_age_and_visa(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return analytics.arrivals_by_age_and_visa(i.current_of("i94visa", "i94bir"), i.dim("visa"))
+
+
 def gender_mix_by_country(spark: SparkSession, root: str) -> DataFrame:
     return analytics.gender_mix_by_country(Inputs(spark, root).current_of("i94cit", "gender"))
 
@@ -219,6 +224,14 @@ def arrivals_by_demography(spark: SparkSession, root: str) -> DataFrame:
     return demography.arrivals_by_demography(i.fact_of("state_code", "origin_country_code"), i.dim("countries"), i.dim_demographic)
 
 
+def demographics_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Every port beside the demographic rows of its state."""
+    i = Inputs(spark, root)
+    ports = climate.port_city_state(i.dim("city")).select(
+        F.col("code").alias("port_code"), F.col("city").alias("port_city"), F.col("state").alias("port_state"), "placeholder")
+    return lookups.left_join(ports, i.dim_demographic.drop("demographic_id"), "port_state", "state_code")
+
+
 # --- time series ---------------------------------------------------------------
 
 
