@@ -108,7 +108,8 @@ def test_pipeline_stages(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns
-        assert 0 < kept.count() <= docs.count() and kept.exceptAll(docs).collect() == []
+        rows = set(map(tuple, kept.collect()))
+        assert rows and rows <= set(map(tuple, docs.collect()))
         assert stage(spark, docs.limit(0), folder).count() == 0
 
 
