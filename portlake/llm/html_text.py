@@ -17,8 +17,10 @@ from portlake.llm.batches import add_columns
 #: Cells are padded to their column's width, but not beyond this many characters.
 WIDEST = 40
 
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
 INVISIBLE = set("head script style template noscript title object iframe audio video canvas svg datalist".split())
+#: What can stand in a head; any other tag ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks set off by an empty line, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 LINES = set("""address article aside body caption center dd details dialog div dt fieldset figcaption footer form
@@ -74,6 +76,8 @@ class _Page(HTMLParser):
         self.lists: list[int | None] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open and self.open[-1] == "head" and tag not in IN_HEAD:
+            self._pop()
         if tag in IMPLIED_ENDS:
             ends, scope = IMPLIED_ENDS[tag]
             self._close_innermost(ends, scope)
@@ -114,6 +118,8 @@ class _Page(HTMLParser):
         self._close_innermost({tag}, scope)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1] == "head" and not data.isspace():
+            self._pop()
         if self.hidden_from is not None:
             return
         if self.count.get("pre"):

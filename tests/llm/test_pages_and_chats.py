@@ -68,6 +68,11 @@ PAGES = {
     "</b></table>stray<br>end</td>": "stray\nend",
     "<pre>a\n  b</pre>": "a\n  b",
     "a<!-- no -->b": "ab",
+    "<html><head><title>no</title><body>text</body></html>": "text",
+    "<head>\n<meta charset=utf-8><style>p{}</style>\n<p>one<p>two": "one\n\ntwo",
+    "<head><noscript><img alt=no>no</noscript><link rel=icon><img alt=shown>": "shown",
+    "<head> <title>no</title> text <b>bold</b></head> end": "text bold end",
+    "<html><head><head><html><title>no</title></head><body>text": "text",
 }
 
 
