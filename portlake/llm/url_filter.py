@@ -8,16 +8,20 @@ itself comes first, and an allowed alias lifts the block from those without a ru
 
 from __future__ import annotations
 
+from html import unescape
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portlake.llm.batches import add_columns
 from portlake.operators.components import connected_components
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 class Rule(NamedTuple):
@@ -48,10 +52,35 @@ def _with_rule(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     return urls.withColumn("host", host).withColumn("path", path).withColumn("fits", _longest_rule(rules))
 
 
+def _resolved(link: dict) -> str | None:
+    """The full URL that ``href`` stands for on its page; None if it is malformed."""
+    try:
+        return urljoin(urljoin(link["url"], unescape(link["base"])), unescape(link["href"]))
+    except ValueError:
+        return None
+
+
+def _plain(url: Column) -> Column:
+    plain = F.regexp_replace(url, r"(?i)^https?://(www\.)?", "https://")
+    for extra in (r"#.*$", r"(?<=[?&])(utm_\w+|ref)=[^&]*(&|$)", r"[?&]$", r"/$"):
+        plain = F.regexp_replace(plain, extra, "")
+    return plain
+
+
 def canonical_links(pages: DataFrame) -> DataFrame:
-    """(from_url, to_url) for each page (url, html) that names a canonical URL."""
-    return (pages.select(F.col("url").alias("from_url"), F.regexp_extract("html", _CANONICAL, 1).alias("to_url"))
-            .filter("from_url is not null and to_url <> ''"))
+    """(from_url, to_url) from each page (url, html) to the canonical URL that it names, and on to its plain form.
+
+    Relative URLs are resolved as a browser would.  Links from or to anything that
+    has no host are left out: unrelated pages would meet there.
+    """
+    named = (pages.filter("url like '%://%'")
+             .select("url", "html", F.regexp_extract("html", _CANONICAL, 1).alias("href")).filter("href <> ''")
+             .select(F.struct("url", "href", F.regexp_extract("html", _BASE, 1).alias("base")).alias("link")))
+    target = F.col("target")
+    return (add_columns(named, "link", {"target": "string"}, lambda: lambda links: [(_resolved(x),) for x in links])
+            .filter(target.rlike("^[^/?#]+://[^/?#]"))
+            .select(F.inline(F.array(F.struct(F.col("link.url").alias("from_url"), target.alias("to_url")),
+                                     F.struct(target.alias("from_url"), _plain(target).alias("to_url"))))))
 
 
 def plain_url_links(pages: DataFrame) -> DataFrame:
@@ -59,10 +88,8 @@ def plain_url_links(pages: DataFrame) -> DataFrame:
 
     The plain form has https, no ``www.``, fragment, tracking parameters or final slash.
     """
-    plain = F.regexp_replace("url", r"(?i)^https?://(www\.)?", "https://")
-    for extra in (r"#.*$", r"(?<=[?&])(utm_\w+|ref)=[^&]*(&|$)", r"[?&]$", r"/$"):
-        plain = F.regexp_replace(plain, extra, "")
-    return pages.select(F.col("url").alias("from_url"), plain.alias("to_url")).filter("from_url like '%://%'")
+    return (pages.select(F.col("url").alias("from_url"), _plain(F.col("url")).alias("to_url"))
+            .filter("from_url like '%://%'"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:

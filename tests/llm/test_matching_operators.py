@@ -117,3 +117,23 @@ def test_links_of_pages(spark):
                                   "url string, html string")
     assert url_filter.canonical_links(pages).first().to_url == "https://b.com/x"
     assert [r.to_url for r in url_filter.plain_url_links(pages).collect()] == ["https://a.com/x"]
+
+
+def test_canonical_links_are_resolved(spark):
+    pages = [("http://a.net/d/1", "/x/?a=1&amp;b=2"), ("http://b.net/d/1", "2"), ("https://c.net/1", "//www.d.net/x/"), ("n/a", "/"),
+             ("n/a", "http://e.net/"), ("http://f.net/", "mailto:x"), ("http://g.net/", "http://[g"), ("http://h.net/1", "3'><base href='/sub/")]
+    table = spark.createDataFrame([(u, f"<link rel='canonical' href='{h}'>") for u, h in pages], "url string, html string")
+    assert {tuple(r) for r in url_filter.canonical_links(table).collect()} == {
+        ("http://a.net/d/1", "http://a.net/x/?a=1&b=2"), ("http://a.net/x/?a=1&b=2", "https://a.net/x/?a=1&b=2"),
+        ("http://b.net/d/1", "http://b.net/d/2"), ("http://b.net/d/2", "https://b.net/d/2"),
+        ("https://c.net/1", "https://www.d.net/x/"), ("https://www.d.net/x/", "https://d.net/x"),
+        ("http://h.net/1", "http://h.net/sub/3"), ("http://h.net/sub/3", "https://h.net/sub/3")}
+
+
+def test_blocks_follow_canonical_links_but_not_across_sites(spark):
+    pages = [(1, "http://bad.net/x/1", "/"), (2, "http://good.com/1", "/"), (3, "http://mirror.com/1", "https://www.bad.net/x/"),
+             (4, "http://bad.net/x", "")]
+    table = spark.createDataFrame([(i, u, f'<link rel="canonical" href="{h}">') for i, u, h in pages], "page_id long, url string, html string")
+    links = url_filter.canonical_links(table).union(url_filter.plain_url_links(table))
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(table, links, [Rule("block", "bad.net", "/x")]).collect()}
+    assert verdicts == {1: "block", 2: "allow", 3: "block", 4: "block"}
