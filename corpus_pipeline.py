@@ -24,15 +24,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones have.
+    """Documents in the languages that the labelled ones have.
 
     Without any labelled document no language is known, and none is rejected.
     """
     model = language.train(docs)
     if not model.languages:
         return docs
-    found = language.identify(docs.select("text", F.struct("*").alias("row")), model)
-    return found.filter(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    return language.without_foreign(docs, model, language.lowest_fits(docs, model), MIN_LANGUAGE_SCORE)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,10 @@ Training counts the n-grams (one to four characters) of every labelled text into
 ``BUCKETS`` hash buckets per language.  The smoothed log-probabilities are a
 matrix of one row per language, small enough to broadcast.  A text scores the sum
 of its n-grams' columns; numpy gathers them for a whole batch at once.
+
+That a language is likelier than the others does not mean that a text is in it.  A
+text's *fit*, the mean log-probability of its n-grams, tells: it does not grow with
+the text's length, and is far lower in a language that was never learned.
 """
 
 from __future__ import annotations
@@ -22,6 +26,9 @@ BUCKETS = 1 << 15
 MAX_GRAM = 4
 #: Added to every count, so that an unseen n-gram does not rule out a language.
 SMOOTHING = 0.5
+#: A text is foreign if its fit is so many standard deviations below the mean of its
+#: language.  At most one in SPREADS ** 2 of the labelled texts can be, however they vary.
+SPREADS = 10
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _CHUNK = 1 << 20
 
@@ -48,23 +55,38 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: np.ndarray, texts: np.ndarray):
         self.languages = languages
-        smooth = counts + SMOOTHING
+        self.smooth = smooth = counts + SMOOTHING
         self.log_prob = np.log(smooth / smooth.sum(axis=1, keepdims=True)) if languages else smooth
         self.prior = np.log(texts / texts.sum()) if languages else texts
 
     def predict(self, texts: list) -> list[tuple[str, float]]:
         """(language, probability) of each text; ties go to the first name."""
-        out = []
-        for text in texts:
-            counts = _grams(text)
-            if counts is None or not self.languages:
-                out.append(("und", 0.0))
-                continue
-            used = np.flatnonzero(counts)
-            score = self.prior + self.log_prob[:, used] @ counts[used]
-            best = int(score.argmax())
-            out.append((self.languages[best], float(1 / np.exp(score - score[best]).sum())))
-        return out
+        return [self.likeliest(_grams(text)) for text in texts]
+
+    def likeliest(self, counts: np.ndarray | None) -> tuple[str, float]:
+        """(language, probability) of a text with these n-grams."""
+        if counts is None or not self.languages:
+            return "und", 0.0
+        used = np.flatnonzero(counts)
+        score = self.prior + self.log_prob[:, used] @ counts[used]
+        best = int(score.argmax())
+        return self.languages[best], float(1 / np.exp(score - score[best]).sum())
+
+    def fit(self, counts: np.ndarray | None, learned_as: str | None = None) -> float | None:
+        """Mean log-probability of a text's n-grams; None without a letter.
+
+        Each n-gram counts in the language where it is likeliest, so that a text in
+        several learned languages fits too.  A text that was learned from is judged by
+        the other texts alone: ``learned_as`` is the language that it was counted in.
+        """
+        if counts is None or not self.languages:
+            return None
+        used = np.flatnonzero(counts)
+        log_prob = self.log_prob[:, used]
+        if learned_as is not None:
+            own = self.languages.index(learned_as)
+            log_prob[own] = np.log((self.smooth[own, used] - counts[used]) / (self.smooth[own].sum() - counts.sum()))
+        return float(log_prob.max(axis=0) @ counts[used] / counts.sum())
 
 
 def train(documents: DataFrame) -> LanguageModel:
@@ -112,3 +134,45 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return add_columns(documents, "text", {"lang_pred": "string", "score": "double"},
                        lambda: shared.value.predict)
+
+
+def lowest_fits(documents: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """The fit below which a text is foreign, for each language of ``model``.
+
+    ``documents`` (text, lang) are those that the model was trained on.  A language
+    whose texts vary less than all texts do, as a few or copied ones may, is given
+    the spread of all.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def fits(batches):
+        for batch in batches:
+            langs = batch.column(0).to_pylist()
+            found = [shared.value.fit(_grams(text), lang) for lang, text in zip(langs, batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.float64())],
+                                             names=["lang", "fit"])
+
+    rows = (documents.select("lang", "text").filter("lang is not null").mapInArrow(fits, "lang string, fit double")
+            .filter("fit is not null").groupBy("lang")
+            .agg(F.count("fit").alias("n"), F.avg("fit").alias("mean"), F.var_pop("fit").alias("variance")).collect())
+    overall = sum(r.n * r.variance for r in rows) / max(sum(r.n for r in rows), 1)
+    return {r.lang: r.mean - SPREADS * max(r.variance, overall) ** 0.5 for r in rows}
+
+
+def without_foreign(documents: DataFrame, model: LanguageModel, lowest: dict[str, float],
+                    min_score: float) -> DataFrame:
+    """``documents`` whose text is in a language of ``model``, by score and by fit.
+
+    ``lowest`` is what :func:`lowest_fits` returns.  Texts without a letter go.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def start():
+        def known(text: str | None) -> bool:
+            counts = _grams(text)
+            lang, score = shared.value.likeliest(counts)
+            return score >= min_score and lang in lowest and shared.value.fit(counts) >= lowest[lang]
+        return lambda texts: [(known(text),) for text in texts]
+
+    marked = add_columns(documents.select("text", F.struct("*").alias("row")), "text", {"known": "boolean"}, start)
+    return marked.filter("known").select("row.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import random
 
 import pytest
 
@@ -118,6 +119,23 @@ def test_pipeline_stages(spark):
         assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_language_stage_rejects_only_foreign_texts(spark):
+    """The foreign texts are made up: Italian, Finnish, Russian and random letters."""
+    folder = data_dir("sf0.01")
+    clean = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", "text").filter("size(split(text, ' ')) >= 50")
+    letters = random.Random(1)
+    foreign = [
+        "I bambini giocavano nel giardino e il sole splendeva tutto il giorno, finché non venne la sera e tornarono a casa. " * 4,
+        "Lapset leikkivät pihalla ja aurinko paistoi koko päivän, kunnes ilta tuli ja kaikki menivät kotiin nukkumaan. " * 5,
+        "Дети играли в саду, и солнце светило весь день, пока не наступил вечер. " * 6,
+        " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100))]
+    unlabelled = clean.limit(50).selectExpr("doc_id + 1000000 doc_id", "string(null) lang", "text")
+    made = spark.createDataFrame([(-1 - i, None, text) for i, text in enumerate(foreign)], clean.schema)
+    good = clean.union(unlabelled).cache()
+    kept = corpus_pipeline.keep_known_languages(spark, good.union(made), folder)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in good.collect())
+
+
 def test_pipeline(spark):
     folder = data_dir("odd")
     found = corpus_pipeline.run(spark, folder)
