@@ -100,8 +100,11 @@ def keep_one_per_group(documents: DataFrame, shingle: int = 3, bits: int = 2) ->
     """``documents`` without the near-duplicates of a document with a smaller doc_id.
 
     A row that is there twice (same doc_id and text) stays once.  Rows without
-    doc_id stay.
+    doc_id stay.  Different texts under one doc_id are documents of their own.
     """
-    later = near_duplicates(documents, shingle, bits).filter("doc_id > component_id").select("doc_id").distinct()
-    return (documents.join(later, "doc_id", "left_anti").select(*documents.columns, F.xxhash64("text").alias("_text"))
+    marked = documents.withColumn("_text", F.xxhash64("text"))
+    own_id = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_text"))
+    later = (near_duplicates(marked.select(own_id.alias("doc_id"), "text"), shingle, bits)
+             .filter("doc_id > component_id").select("doc_id.*").distinct())
+    return (marked.join(later, ["doc_id", "_text"], "left_anti").select(*documents.columns, "_text")
             .dropDuplicates(["doc_id", "_text"]).drop("_text"))

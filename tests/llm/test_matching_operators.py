@@ -55,6 +55,14 @@ def test_near_duplicates_of_odd_tables(spark):
     assert simhash.keep_one_per_group(twice).count() == 2
 
 
+def test_one_document_per_group_when_ids_repeat(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "other words stand here"), (3, "other words stand here"),
+            (4, "one more text"), (4, "ONE more text"), (1, "last of all texts")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == [
+        (1, "a b c d"), (1, "last of all texts"), (2, "other words stand here"), (4, "one more text")]
+
+
 def test_links_of_close_fingerprints(spark):
     base = 0x0123456789ABCDEF
     near = [base ^ (1 << i) ^ (1 << j) for i, j in [(0, 63), (5, 5), (31, 32), (7, 40)]]
