@@ -115,7 +115,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sorted as strings) and contaminated: at least one word in twenty is hit.
 
     A NULL or wordless text has no words and is clean.  NULL or wordless items
-    never occur.  Repeated document rows give one result row each; repeated items
+    never occur.  Items without an id hit words like others, but ``item_ids`` can't
+    name them.  Repeated document rows give one result row each; repeated items
     count once.  Other columns are ignored.  The benchmark is sent to the
     executors in blocks of ``BLOCK_ROWS`` fingerprints, so it may be of any size;
     every block is one more pass over the documents.
@@ -125,16 +126,16 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              .withColumn("n_words", F.size("hashes").cast("long")))
     prints = _prints(words, short)
     nothing = [F.lit(None).cast(t).alias(n) for n, t in (("item_id", "string"), ("start", "int"), ("end", "int"))]
-    found = words.select(*_KEY, *nothing)
+    found = words.select(*_KEY, *nothing)  # the documents themselves: the rows without a start
     blocks = -(-items.count() // BLOCK_ROWS)
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "hash", "item_onward"), F.lit(blocks)) == block)
         found = found.union(_stretches(prints, part))
     hit = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1))))
     per_text = (found.groupBy(*_KEY)
-                .agg(F.collect_set(F.when(F.col("item_id").isNotNull(), F.struct("start", "end"))).alias("spans"),
+                .agg(F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end"))).alias("spans"),
                      F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-                     F.count_if(F.col("item_id").isNull()).cast("int").alias("rows"))
+                     F.count_if(F.col("start").isNull()).cast("int").alias("rows"))
                 .withColumn("n_hit", F.size(hit).cast("long")))
     return per_text.select(
         "doc_id", "n_words", "n_hit", "item_ids",

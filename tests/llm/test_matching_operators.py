@@ -100,6 +100,14 @@ def test_contamination(spark, documents):
     assert {r.doc_id for r in clean.collect()} == {i for i, e in expected.items() if not e[3]}
 
 
+def test_contamination_by_items_without_id(spark):
+    documents = spark.createDataFrame([(1, f"{PASSAGE} and {PASSAGE}"), (2, "a short item"), (3, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, PASSAGE), (None, "short item"), ("7", "item")], "item_id string, text string")
+    found = decontamination.contamination(documents, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 31, 30, [], True), (2, 3, 2, ["7"], True), (3, 1, 0, [], False)]
+    assert [r.doc_id for r in decontamination.without_contaminated(documents, benchmark).collect()] == [3]
+
+
 def test_contamination_of_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contamination(documents, none).filter("contaminated or n_hit > 0").count() == 0
