@@ -14,7 +14,9 @@ from portlake.storage import ship_package
 ROWS = 200
 
 _ARROW = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
-          "binary": pa.binary(), "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32())}
+          "binary": pa.binary(), "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32()),
+          "array<struct<start:bigint,length:bigint,period:bigint>>": pa.list_(pa.struct(
+              [("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))}
 
 
 def _values(column: pa.Array) -> list:

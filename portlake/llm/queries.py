@@ -12,13 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.llm import (byte_bpe, decontamination, html_text, language, quality, simhash, token_counts, url_filter,
-                          warc)
+from portlake.llm import (byte_bpe, decontamination, html_text, language, periodic, quality, sharding, simhash,
+                          source_divergence, token_counts, url_filter, warc)
 from portlake.llm.url_filter import Rule
 from portlake.storage import fresh_dir
 
 #: Documents of more tokens do not fit a training sequence.
 MAX_TOKENS = 2048
+#: Files that a training run reads side by side.
+SHARDS = 16
 RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
 
@@ -102,3 +104,39 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every page."""
     return html_text.extract_text(_read(spark, root, "pages").select("page_id", "html")).select("page_id", "text")
+
+
+def looping_documents(documents: DataFrame) -> DataFrame:
+    """How often each document's words run in circles, its strongest run, and digests of all.
+
+    A run is stronger the more periods it has.  ``collapsed_sha256`` is that of the text
+    without the repetitions.
+    """
+    found = periodic.collapse_runs(documents.select("doc_id", "text")).drop("text")
+
+    def stronger_first(a: Column, b: Column) -> Column:
+        x, y = a["length"] * b["period"], b["length"] * a["period"]
+        earlier = (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["period"] < b["period"]))
+        return F.when((x > y) | ((x == y) & earlier), -1).otherwise(1)
+
+    strongest = F.get(F.array_sort("runs", stronger_first), F.lit(0))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return (found.withColumn("run", strongest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", "run.length", "run.period",
+                    F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+                    _sha256(lines, "").alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and place of every document after all of them were shuffled."""
+    path = fresh_dir(spark, "shuffled")
+    sharding.write_shuffled(_read(spark, root, "documents"), path)
+    text = F.coalesce("text", F.lit(""))
+    return sharding.read_shards(spark, path, SHARDS).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set them apart."""
+    return source_divergence.divergence(_read(spark, root, "documents"))

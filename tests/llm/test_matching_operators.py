@@ -7,10 +7,9 @@ import re
 import pytest
 import xxhash
 
-from conftest import data_dir
 from portlake.llm import decontamination, simhash, url_filter
 from portlake.llm.url_filter import Rule
-from texts import PASSAGE, rows
+from texts import PASSAGE, data_dir, rows
 
 
 @pytest.fixture(scope="module")

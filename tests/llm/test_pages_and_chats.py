@@ -10,11 +10,11 @@ import random
 import pytest
 
 import corpus_pipeline
-from conftest import data_dir
 from portlake.llm import queries, warc
 from portlake.llm.chat_format import format_chats
 from portlake.llm.html_text import extract_text, visible_text
 from portlake.storage import fresh_dir
+from texts import data_dir
 
 
 def digest(html: str | None) -> str:

@@ -11,10 +11,9 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from conftest import data_dir
 from portlake.llm import byte_bpe, language, quality, queries, token_counts
 from portlake.llm.batches import add_columns
-from texts import rows
+from texts import data_dir, rows
 
 
 @pytest.fixture(scope="module")

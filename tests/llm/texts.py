@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
 LONG = " ".join(f"word{i % 977}" for i in range(60_000))
 TEXTS = [
@@ -16,3 +18,8 @@ TEXTS = [
 def rows() -> list[tuple[int, str | None]]:
     """(doc_id, text), every text but the longest twice."""
     return [*enumerate(TEXTS), *[(100 + i, t) for i, t in enumerate(TEXTS) if len(t or "") < 10_000]]
+
+
+def data_dir(name: str) -> str:
+    """A folder of the sample data."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
