@@ -5,14 +5,17 @@ token positions.  Every step joins neighbouring tokens to the merge table and
 contracts the leftmost pair of lowest rank in each word, until no word has a
 pair left.  Decoding is an ordered aggregation of token bytes.
 
-Words repeat a lot, so each worker remembers recent results and only sends the
-words it has not met to the queries.
+Words repeat a lot, so each worker remembers recent ones and only sends the
+words it has not met to the query.  Long unbroken texts are first cut between bytes
+that no token holds side by side.  What is still long contracts all occurrences of
+its lowest pair at once, so that steps are as many as there are different pairs.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -28,29 +31,49 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that no piece crosses, which are faster to find than the pieces.
 _STRETCH = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Results a worker remembers before it starts afresh (about 250 bytes each).
+#: Results a worker remembers before it forgets the older half (about 250 bytes each).
 REMEMBERED = 400_000
-#: Words merged by one query, and the length beyond which a word gets a query of its own.
+#: Words merged by one query, and the bytes of a long word.
 WORDS_PER_QUERY = 20_000
+LONG = 64
 
 _MERGE = """
-with recursive tok(w, pos, id, live) as (
-  select w, pos, id, true from start
+with recursive tok(w, pos, id) using key (pos) as (
+  select w, pos, id from start
  union all
   (with pairs as materialized (
      select p.w, p.pos, p.next_pos, p.id, m.merged
      from (select w, pos, id, lead(pos) over o next_pos,
                   case when lead(w) over o = w then id::bigint * 65536 + lead(id) over o end pair
-           from tok where live window o as (order by pos)) p
+           from tok where id is not null window o as (order by pos)) p
      left join merges m on m.pair = p.pair),
    best as materialized (
      select w, arg_min(pos, merged::hugeint << 40 | pos) pos, arg_min(next_pos, merged::hugeint << 40 | pos) next_pos
-     from pairs group by w)
-   select p.w, p.pos, case when p.pos = b.pos then p.merged else p.id end, b.pos is not null
-   from pairs p join best b on p.w = b.w
-   where b.next_pos is null or p.pos <> b.next_pos)
+     from pairs group by w having min(merged) is not null)
+   select p.w, p.pos, case when p.pos = b.pos then p.merged when p.pos <> b.next_pos then p.id end
+   from pairs p join best b on p.w = b.w)
 )
-select list(id order by pos) ids from tok where not live group by w order by w
+select list(id order by pos) ids from tok where id is not null group by w order by w
+"""
+
+#: The same for long words.  Where pairs of lowest rank overlap, as in "aaaa", every other one
+#: counts.  Merging makes no pair of a lower rank, as a token's own bytes merge into it.
+_MERGE_LONG = """
+with recursive tok(w, pos, id) using key (pos) as (
+  select w, pos, id from start
+ union all
+  (with pairs as materialized (
+     select p.*, m.merged, min(m.merged) over (partition by p.w) lowest
+     from (select w, pos, id, row_number() over o n,
+                  case when lead(w) over o = w then id::bigint * 65536 + lead(id) over o end pair
+           from tok where id is not null window o as (order by pos)) p
+     left join merges m on m.pair = p.pair),
+   chosen as materialized (
+     select *, merged = lowest and (n - max(case when merged = lowest then 0 else n end) over (order by pos)) % 2 = 1 first
+     from pairs where lowest is not null)
+   select w, pos, case when first then merged when not coalesce(lag(first) over (order by pos), false) then id end from chosen)
+)
+select list(id order by pos) ids from tok where id is not null group by w order by w
 """
 
 _DECODE = """
@@ -78,50 +101,69 @@ class ByteBpe:
             made = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()),
                              "merged": pa.array([m for _, m in pairs], pa.int32())})
             words = pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]})
-            self._open = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+            self._open = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
             self._open.register("made", made)
             self._open.register("words", words)
             self._open.execute("create table merges as select * from made")
             self._open.execute("create table vocabulary as select * from words")
             self._pieces = regex.compile(PIECES)
             self._byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-            self._starts = np.zeros(max(ranks.values()) + 1, bool)
-            self._starts[[r for t, r in ranks.items() if t.startswith(b" ")]] = True
             self._ids: dict[str, bytes] = {}
-            self._bytes: dict[bytes, bytes] = {}
+            self._inside = np.zeros(1 << 16, bool)  # pairs of bytes that some token holds
+            for token in map(bytearray, ranks):
+                self._inside[[a << 8 | b for a, b in zip(token, token[1:])]] = True
         return self._open
 
-    def _query(self, sql: str, name: str, groups: list[np.ndarray], column: str) -> list:
-        """One result per group of ids, which the query sees as rows (w, pos, id)."""
-        sizes = [len(g) for g in groups]
-        w = np.repeat(np.arange(len(groups), dtype=np.int32), sizes)
+    def _query(self, sql: str, name: str, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """One result per group of ``sizes`` ids, which the query sees as rows (w, pos, id)."""
         con = self._connect()
-        con.register(name, pa.table({"w": w, "pos": np.arange(len(w), dtype=np.int64), "id": np.concatenate(groups)}))
-        return con.sql(sql).to_arrow_table().column(column).to_pylist()
+        w = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        con.register(name, pa.table({"w": w, "pos": np.arange(len(w)), "id": ids}))
+        return pa.concat_arrays(con.sql(sql).to_arrow_table().column(0).chunks)
+
+    def _merge(self, sql: str, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word, as bytes of 32-bit numbers."""
+        merged = []
+        for at in range(0, len(words), WORDS_PER_QUERY):
+            part = words[at:at + WORDS_PER_QUERY]
+            lists = self._query(sql, "start", self._byte[np.frombuffer(b"".join(part), np.uint8)], np.fromiter(map(len, part), int))
+            ids = lists.values.to_numpy().astype(np.int32).tobytes()
+            edges = (4 * lists.offsets.to_numpy()).tolist()
+            merged += [ids[a:b] for a, b in zip(edges, edges[1:])]
+        return merged
+
+    def _cut(self, word: bytes) -> list[bytes]:
+        """``word`` in parts that no token crosses."""
+        codes = np.frombuffer(word, np.uint8).astype(np.int32)
+        edges = (np.flatnonzero(~self._inside[codes[:-1] << 8 | codes[1:]]) + 1).tolist()
+        return [word[a:b] for a, b in zip([0, *edges], [*edges, len(word)])]
 
     def _learn_words(self, stretches: set[str]) -> None:
         known = self._ids
         cut = {s: self._pieces.findall(s) for s in stretches}
-        new = []
+        parts, new = {}, set()
         for piece in {p for pieces in cut.values() for p in pieces if p not in known}:
-            whole = self.ranks.get(piece.encode())
+            word = piece.encode()
+            whole = self.ranks.get(word)
             if whole is None:
-                new.append(piece)
+                parts[piece] = [word] if len(word) <= LONG else self._cut(word)
+                new.update(parts[piece])
             else:
-                known[piece] = np.int32(whole).tobytes()
-        for at in range(0, len(new), WORDS_PER_QUERY):
-            part = new[at:at + WORDS_PER_QUERY]
-            start = [self._byte[np.frombuffer(p.encode(), np.uint8)] for p in part]
-            for piece, ids in zip(part, self._query(_MERGE, "start", start, "ids"), strict=True):
-                known[piece] = np.array(ids, np.int32).tobytes()
+                known[piece] = whole.to_bytes(4, "little")
+        merged = {}
+        for sql, words in ((_MERGE, [p for p in new if len(p) <= LONG]), (_MERGE_LONG, [p for p in new if len(p) > LONG])):
+            merged.update(zip(words, self._merge(sql, words), strict=True))
+        for piece, words in parts.items():
+            known[piece] = merged[words[0]] if len(words) == 1 else b"".join([merged[w] for w in words])
         for stretch, pieces in cut.items():
-            known[stretch] = b"".join([known[p] for p in pieces])
+            if len(pieces) > 1:
+                known[stretch] = b"".join([known[p] for p in pieces])
 
     def encode(self, texts: list) -> list[tuple[np.ndarray]]:
         """The token ids of each text; None counts as empty."""
         self._connect()
         if len(self._ids) > REMEMBERED:
-            self._ids.clear()
+            self._ids = dict(islice(self._ids.items(), REMEMBERED // 2, None))
         cut = [_STRETCH.findall(t or "") for t in texts]
         new = {s for s in set().union(*cut) if s not in self._ids}
         if new:
@@ -130,21 +172,10 @@ class ByteBpe:
 
     def decode(self, lists: list) -> list[tuple[bytes]]:
         """The bytes behind each list of ids; None counts as empty."""
-        self._connect()
-        if len(self._bytes) > REMEMBERED:
-            self._bytes.clear()
-        cut = []
-        for ids in lists:
-            ids = np.asarray(() if ids is None else ids, np.int32)
-            raw = ids.tobytes()
-            edges = (np.flatnonzero(self._starts[ids]) * 4).tolist()
-            cut.append([raw[a:b] for a, b in zip([0, *edges], [*edges, len(raw)]) if a < b])
-        new = [s for s in set().union(*cut) if s not in self._bytes]
-        for at in range(0, len(new), WORDS_PER_QUERY):
-            part = new[at:at + WORDS_PER_QUERY]
-            found = self._query(_DECODE, "tokens", [np.frombuffer(p, np.int32) for p in part], "bytes")
-            self._bytes.update(zip(part, found, strict=True))
-        return [(b"".join(map(self._bytes.__getitem__, c)),) for c in cut]
+        lists = [np.zeros(0, np.int32) if ids is None else ids for ids in lists]
+        sizes = np.fromiter(map(len, lists), int)
+        found = iter(self._query(_DECODE, "tokens", np.concatenate(lists), sizes).to_pylist() if sizes.any() else ())
+        return [(next(found) if size else b"",) for size in sizes]
 
 
 def encode(texts: DataFrame, rank_file: str) -> DataFrame:

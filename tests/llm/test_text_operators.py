@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import random
 import re
 from collections import Counter
 
@@ -36,6 +37,18 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(documents):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_long_texts_without_a_break(spark):
+    """Merged together and in few steps, they still equal the library's."""
+    pick = random.Random(2)
+    texts = ["a" * 100_000, " " * 100_000, "ab" * 50_000] + ["".join(pick.choices(letters, k=size)) for letters, size in [
+        ("abcdefghijklmnopqrstuvwxyz", 50_000), ("ACGT", 20_000), ("ab", 20_000), ("aeàé日本", 3000), *[("etaoin", n) for n in range(60, 400, 7)]]]
+    file = queries.rank_file()
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PIECES, mergeable_ranks=byte_bpe.ByteBpe(file).ranks, special_tokens={})
+    for row in byte_bpe.decode(byte_bpe.encode(spark.createDataFrame([(t,) for t in texts], "text string"), file), file).collect():
+        assert row.ids == library.encode_ordinary(row.text), row.text[:80]
+        assert bytes(row.decoded) == row.text.encode()
+
+
 def test_token_counts_equal_the_library(documents):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(file)
