@@ -239,3 +239,46 @@ def weekday_profile_by_port(current: DataFrame) -> DataFrame:
               .agg(_rows().alias("arrivals")))
     return counts.select("port_code", "weekday", "arrivals",
                          _share_within("arrivals", "port_code").alias("share"))
+
+
+def arrivals_cube(current: DataFrame) -> DataFrame:
+    """Arrivals and mean stay for every combination of month, visa, country and state,
+    with all subtotals.
+
+    ``level`` names the dimensions of a row, so a subtotal is not taken for a missing
+    value.  Records are counted per full combination first; only those counts are
+    multiplied into the sixteen levels.
+    """
+    stay = to_int("depdate") - to_int("arrdate")
+    stay = F.when(stay >= 0, stay)
+    dimensions = {"month": to_int("i94mon"), "visa_code": to_int("i94visa"), "country_code": to_int("i94res"),
+                  "state_code": F.col("i94addr")}
+    counts = current.groupBy(*[c.alias(n) for n, c in dimensions.items()]).agg(
+        F.count("*").alias("n"), F.count(stay).alias("stays"), F.sum(stay).alias("days"))
+    level = F.concat_ws("+", *[F.when(F.grouping(n) == 0, n) for n in dimensions])
+    cube = counts.cube(*dimensions).agg(
+        level.alias("level"), F.sum("n").alias("arrivals"), F.try_divide(F.sum("days"), F.sum("stays")).alias("mean_stay"))
+    return cube.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"),
+                       *dimensions, "arrivals", "mean_stay")
+
+
+def correlations(pairs: DataFrame, measures: list[str]) -> DataFrame:
+    """Linear and rank correlation of x and y per measure, over pairs without a NULL.
+
+    ``pairs`` has measure, x and y.  Equal values share the mean of their ranks.  A
+    correlation is NULL without two different values on each side.
+    """
+    def ranked(name: str):
+        inside = Window.partitionBy("measure")
+        ties = F.count("*").over(Window.partitionBy("measure", name))
+        return (F.rank().over(inside.orderBy(name)) + (ties - 1) / 2).alias(f"{name}_rank")
+
+    full = pairs.where("x is not null and y is not null").select("*", ranked("x"), ranked("y"))
+    def correlation(x: str, y: str):
+        value = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        return F.when(value.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+
+    bounded = [correlation("x", "y").alias("pearson"), correlation("x_rank", "y_rank").alias("spearman")]
+    found = full.groupBy("measure").agg(F.count("*").alias("pairs"), *bounded)
+    wanted = pairs.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return wanted.join(found, "measure", "left").select("measure", F.coalesce("pairs", F.lit(0)).alias("pairs"), "pearson", "spearman")

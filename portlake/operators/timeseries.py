@@ -132,3 +132,28 @@ def late_filed_records(distinct_arrivals: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(early).alias("late_rows"),
                  F.max(early).cast("int").alias("max_days_early")))
+
+
+def visitors_present_daily(current: DataFrame) -> DataFrame:
+    """Visitors in each state at the end of each day on which someone arrives or departs.
+
+    Arrivals and departures are counted per state and day first; the running sums then
+    go over a state's days, not its records.  ``no_departure`` counts those who arrived
+    so far and have no recorded departure; ``present`` leaves them out.  Records that
+    depart before they arrive are left out of everything.
+    """
+    arrived, departed = sas_date("arrdate"), sas_date("depdate")
+    stays = (current.select(F.col("i94addr").alias("state_code"), arrived.alias("arrived"), departed.alias("departed"))
+             .where("departed is null or departed >= arrived"))
+    no = F.lit(0)
+    events = F.array(
+        F.struct(F.col("arrived").alias("day"), F.lit(1).alias("arrival"), no.alias("departure"),
+                 F.col("departed").isNull().cast("int").alias("open")),
+        F.struct(F.col("departed").alias("day"), no.alias("arrival"), F.lit(1).alias("departure"), no.alias("open")))
+    days = (stays.select("state_code", F.explode(events).alias("e")).where("e.day is not null")
+            .groupBy("state_code", "e.day").agg(F.sum("e.arrival").alias("arrivals"), F.sum("e.departure").alias("departures"),
+                                                F.sum("e.open").alias("open")))
+    so_far = Window.partitionBy("state_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    present = F.sum(F.col("arrivals") - F.col("departures") - F.col("open")).over(so_far)
+    return days.select("state_code", "day", "arrivals", "departures", present.alias("present"),
+                       F.sum("open").over(so_far).alias("no_departure"))

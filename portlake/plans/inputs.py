@@ -40,6 +40,10 @@ class Inputs:
     def demographics(self) -> DataFrame:
         return raw.read_city_demographics(self.spark, self.root)
 
+    @cached_property
+    def airport_codes(self) -> DataFrame:
+        return raw.read_airport_codes(self.spark, self.root)
+
     @cached_property
     def current(self) -> DataFrame:
         """Current records: one row per cicid in its latest revision."""

@@ -12,11 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.operators import (analytics, approx, climate, demography, linkage, lookups, models,
-                                quality, timeseries)
+from portlake.operators import (airports, analytics, approx, climate, demography, linkage, lookups, models,
+                                quality, revisions, timeseries)
 from portlake.plans import warehouse
 from portlake.plans.inputs import Inputs
-from portlake.sources import raw
+from portlake.sources import files, raw
 from portlake.storage import fresh_dir
 
 def distinct_rows(arrivals: DataFrame, columns: list[str]) -> DataFrame:
@@ -81,6 +81,15 @@ def dim_demographic(spark: SparkSession, root: str) -> DataFrame:
     return _stored_table(spark, root, "demographic")
 
 
+def dim_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Home airports with the port codes of their town, stored and read back."""
+    i = Inputs(spark, root)
+    airport = airports.dim_airport(i.airport_codes, climate.port_city_state(i.dim("city")))
+    path = fresh_dir(spark, "airport")
+    files.write_table(airport, path)
+    return files.read_table(spark, path, airport.schema)
+
+
 def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Current records: each record once, in its latest delivered revision."""
     return Inputs(spark, root).current
@@ -110,7 +119,8 @@ def top_k_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return lookups.decode_arrivals(i.fact, i.dim("countries"), i.dim("city"), i.dim("mode"),
+    fact = i.fact_of("cicid", "arrival_date", "city_code", "origin_country_code", "port_code", "mode_code", "state_code", "visa_code")
+    return lookups.decode_arrivals(fact, i.dim("countries"), i.dim("city"), i.dim("mode"),
                                    i.dim("state"), i.dim("visa"))
 
 
@@ -162,6 +172,14 @@ def weekday_profile_by_port(spark: SparkSession, root: str) -> DataFrame:
     return analytics.weekday_profile_by_port(Inputs(spark, root).current_of("i94port", "arrdate"))
 
 
+def arrivals_cube(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.arrivals_cube(Inputs(spark, root).current_of("i94mon", "i94visa", "i94res", "i94addr", "arrdate", "depdate"))
+
+
+def revision_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.revision_change_log(Inputs(spark, root).arrivals)
+
+
 # --- profiling and validation -------------------------------------------------
 
 
@@ -253,6 +271,10 @@ def daily_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.daily_count_anomalies(series)
 
 
+def visitors_present_daily(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.visitors_present_daily(Inputs(spark, root).current_of("i94addr", "arrdate", "depdate"))
+
+
 def month_over_month_by_state(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.month_over_month_by_state(Inputs(spark, root).current_of("i94addr", "i94mon"))
 
@@ -296,6 +318,25 @@ def temperature_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return climate.temperature_gap_fill(Inputs(spark, root).dim_temperature)
 
 
+def nearest_climate_city(spark: SparkSession, root: str) -> DataFrame:
+    """The city with temperature readings that is nearest to each home airport."""
+    i = Inputs(spark, root)
+    return airports.nearest_climate_city(airports.home_airports(i.airport_codes), airports.climate_cities(i.dim_temperature))
+
+
+def arrivals_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Whether arrivals follow foreign-born residents, population or climate, over all states and ports."""
+    i = Inputs(spark, root)
+    totals = demography.state_population_totals(i.dim_demographic)
+    states = arrivals_per_capita(spark, root).select("state_code", "arrivals").join(totals, "state_code")
+    residents = ["foreign_born", "total_pop", "no_veterans", "foreign_born_share"]
+    value = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("y")) for m in residents]))
+    pairs = states.select("arrivals", value.alias("v")).select("v.measure", F.col("arrivals").cast("double").alias("x"), "v.y")
+    weather = arrivals_by_climate(spark, root).select(
+        F.lit("avg_temperature").alias("measure"), F.col("arrivals").cast("double").alias("x"), F.col("avg_temperature").alias("y"))
+    return analytics.correlations(pairs.union(weather), [*residents, "avg_temperature"])
+
+
 # --- approximate summaries, sampling and linkage --------------------------------
 
 

@@ -610,6 +610,92 @@ SELECT year, month, CAST(count(*) AS BIGINT) AS rows, min(arrival_date) AS min_a
        max(arrival_date) AS max_arrival FROM fact GROUP BY ALL"""
 
 
+# --- airports, presence, revisions, cubes and correlations ------------------------------
+
+_AIRPORTS = r"""airports AS (
+  SELECT *, regexp_full_match(coordinates, '[+-]?\d+(\.\d+)?, *[+-]?\d+(\.\d+)?') AS readable,
+         TRY_CAST(split_part(coordinates, ',', 1) AS DOUBLE) AS x, TRY_CAST(trim(split_part(coordinates, ',', 2)) AS DOUBLE) AS y
+  FROM airport_codes WHERE iso_country = 'US'
+), placed AS (
+  SELECT * EXCLUDE (x, y, readable), CASE WHEN readable AND abs(x) <= 180 AND abs(y) <= 90 THEN x END AS longitude,
+         CASE WHEN readable AND abs(x) <= 180 AND abs(y) <= 90 THEN y END AS latitude
+  FROM airports
+)"""
+
+DIM_AIRPORT = f"""WITH {_PORTS}, {_AIRPORTS}, named AS (
+  SELECT *, upper(replace(municipality, 'ß', 'SS')) AS town,
+         CASE WHEN regexp_full_match(iso_region, 'US-[A-Z]{{2}}') THEN right(iso_region, 2) END AS region FROM placed)
+SELECT airport_id, ident, type, name, elevation_ft, town AS municipality, region AS state_code, iata_code, longitude, latitude,
+       coalesce((SELECT list(DISTINCT code ORDER BY code) FROM ports WHERE upper(ports.city) = town AND ports.state = region),
+                CAST([] AS VARCHAR[])) AS port_codes
+FROM named"""
+
+NEAREST_CLIMATE_CITY = rf"""WITH {_TEMPERATURE}, {_AIRPORTS}, cities AS (
+  SELECT DISTINCT City, Latitude, Longitude,
+         CAST(regexp_extract(Latitude, '[0-9.]+') AS DOUBLE) * CASE WHEN Latitude LIKE '%S' THEN -1 ELSE 1 END AS lat,
+         CAST(regexp_extract(Longitude, '[0-9.]+') AS DOUBLE) * CASE WHEN Longitude LIKE '%W' THEN -1 ELSE 1 END AS lon
+  FROM readings WHERE regexp_full_match(Latitude, '\d+(\.\d+)?[NS]') AND regexp_full_match(Longitude, '\d+(\.\d+)?[EW]')
+), pairs AS (
+  SELECT airport_id, c.*, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.latitude - lat) / 2), 2)
+         + cos(radians(a.latitude)) * cos(radians(lat)) * pow(sin(radians(a.longitude - lon) / 2), 2)))) AS distance_km
+  FROM placed a, cities c WHERE a.longitude IS NOT NULL)
+SELECT airport_id, City AS city, Latitude AS latitude, Longitude AS longitude, distance_km FROM pairs
+QUALIFY row_number() OVER (PARTITION BY airport_id ORDER BY distance_km, City, Latitude, Longitude) = 1"""
+
+VISITORS_PRESENT_DAILY = f"""WITH {_CURRENT}, stays AS (
+  SELECT i94addr AS s, {_sas('arrdate')} AS a, {_sas('depdate')} AS d FROM cur WHERE {_sas('depdate')} IS NULL OR {_int('depdate')} >= {_int('arrdate')}
+), days AS (SELECT s, a AS day FROM stays UNION SELECT s, d FROM stays WHERE d IS NOT NULL),
+known AS (SELECT s, a, d, count(*) AS n FROM stays GROUP BY ALL)
+SELECT days.s AS state_code, day, CAST(coalesce(sum(n) FILTER (a = day), 0) AS BIGINT) AS arrivals,
+       CAST(coalesce(sum(n) FILTER (d = day), 0) AS BIGINT) AS departures,
+       CAST(coalesce(sum(n) FILTER (a <= day AND d > day), 0) AS BIGINT) AS present,
+       CAST(coalesce(sum(n) FILTER (a <= day AND d IS NULL), 0) AS BIGINT) AS no_departure
+FROM days JOIN known ON days.s IS NOT DISTINCT FROM known.s GROUP BY ALL"""
+
+
+def _changes(column: str) -> str:
+    """Changes of one column between neighbouring versions."""
+    text, number = ("NULL", column) if column in _NUMERIC else (column, "NULL")
+    old, new = (v if v == "NULL" else f'o."{v}"' for v in (text, number)), (v if v == "NULL" else f'n."{v}"' for v in (text, number))
+    (old_text, old_number), (new_text, new_number) = old, new
+    return f"""SELECT n.cicid, n.source_file, '{column}' AS column_name, CAST({old_text} AS VARCHAR) AS old_text, CAST({new_text} AS VARCHAR) AS new_text,
+       CAST({old_number} AS DOUBLE) AS old_number, CAST({new_number} AS DOUBLE) AS new_number
+FROM versions n JOIN versions o ON n.cicid = o.cicid AND n.place = o.place + 1 WHERE n."{column}" IS DISTINCT FROM o."{column}\""""
+
+
+REVISION_CHANGE_LOG = f"""WITH versions AS (
+  SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY {_REVISION}, source_file) AS place FROM (SELECT DISTINCT {_CLEAN_COLS} FROM arrivals))
+""" + "\nUNION ALL\n".join(_changes(c) for c in _ALL if c not in ("cicid", "source_file"))
+
+ARRIVALS_CUBE = f"""WITH {_CURRENT}, r AS (
+  SELECT {_int('i94mon')} AS month, {_int('i94visa')} AS visa_code, {_int('i94res')} AS country_code, i94addr AS state_code,
+         {_int('depdate')} - {_int('arrdate')} AS stay FROM cur)
+SELECT CASE WHEN grouping(month, visa_code, country_code, state_code) = 15 THEN 'all' ELSE concat_ws('+',
+         CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(visa_code) = 0 THEN 'visa_code' END,
+         CASE WHEN grouping(country_code) = 0 THEN 'country_code' END, CASE WHEN grouping(state_code) = 0 THEN 'state_code' END) END AS level,
+       month, visa_code, country_code, state_code, CAST(count(*) AS BIGINT) AS arrivals, avg(stay) FILTER (stay >= 0) AS mean_stay
+FROM r GROUP BY CUBE (month, visa_code, country_code, state_code)"""
+
+ARRIVALS_CORRELATIONS = f"""WITH capita AS ({ARRIVALS_PER_CAPITA}), totals AS ({STATE_POPULATION_TOTALS}), weather AS ({ARRIVALS_BY_CLIMATE}),
+pairs AS (
+  SELECT 'foreign_born' AS measure, arrivals AS x, CAST(foreign_born AS DOUBLE) AS y FROM capita JOIN totals USING (state_code)
+  UNION ALL SELECT 'total_pop', arrivals, totals.total_pop FROM capita JOIN totals USING (state_code)
+  UNION ALL SELECT 'no_veterans', arrivals, no_veterans FROM capita JOIN totals USING (state_code)
+  UNION ALL SELECT 'foreign_born_share', arrivals, foreign_born_share FROM capita JOIN totals USING (state_code)
+  UNION ALL SELECT 'avg_temperature', arrivals, avg_temperature FROM weather
+), full_pairs AS (SELECT * FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL),
+ranked AS (
+  SELECT a.measure, a.x, a.y,
+         (SELECT count(*) FILTER (b.x < a.x) + (count(*) FILTER (b.x = a.x) + 1) / 2 FROM full_pairs b WHERE b.measure = a.measure) AS rx,
+         (SELECT count(*) FILTER (b.y < a.y) + (count(*) FILTER (b.y = a.y) + 1) / 2 FROM full_pairs b WHERE b.measure = a.measure) AS ry
+  FROM full_pairs a)
+SELECT m.measure, CAST(count(r.x) AS BIGINT) AS pairs,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rx, ry) END AS spearman
+FROM (VALUES ('foreign_born'), ('total_pop'), ('no_veterans'), ('foreign_born_share'), ('avg_temperature')) m(measure)
+LEFT JOIN ranked r USING (measure) GROUP BY m.measure"""
+
+
 def all_sql() -> dict[str, str]:
     """Every report with SQL here, keyed by report name."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -61,6 +61,17 @@ CITY_DEMOGRAPHICS = T.StructType([
     T.StructField("state_code", S), T.StructField("race", S), T.StructField("race_count", L),
 ])
 
+AIRPORT_CODES = T.StructType([
+    T.StructField("airport_id", L), T.StructField("ident", S), T.StructField("type", S), T.StructField("name", S),
+    T.StructField("elevation_ft", L), T.StructField("continent", S), T.StructField("iso_country", S),
+    T.StructField("iso_region", S), T.StructField("municipality", S), T.StructField("gps_code", S),
+    T.StructField("iata_code", S), T.StructField("local_code", S), T.StructField("coordinates", S),
+])
+
+# The headers of the demographics in their source text, in the order of CITY_DEMOGRAPHICS.
+DEMOGRAPHIC_HEADERS = ["City", "State", "Median Age", "Male Population", "Female Population", "Total Population",
+                       "Number of Veterans", "Foreign-born", "Average Household Size", "State Code", "Race", "Count"]
+
 # Demographic columns renamed by the dimension build.
 DEMOGRAPHIC_RENAMES = {
     "median_age": "med_age",

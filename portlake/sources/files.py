@@ -1,86 +1,81 @@
-"""Readers and writers for the original file formats and the warehouse store.
+"""Readers and writers for text files and the warehouse store.
 
-* SAS datasets are decoded on the executors: Spark lists the files, and
-  ``mapInPandas`` opens each file where its task runs and streams it in chunks
-  through pandas' SAS reader, so no file passes through the driver.
-* The label file is read as plain text, one row per line with its number.
-* The city files are CSV with declared schemas.
+* Plain text is read as numbered lines.  Large files are read by many tasks; how
+  many lines each part of a file has tells where its numbers start.
+* Delimited text keeps every value: quotes, backslashes and line breaks within a
+  text, blanks at either end, and empty text apart from NULL.
 * Warehouse tables are Parquet, replaced on each write; partitioned tables
   replace only the partitions being written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portlake import schemas
-from portlake.storage import ship_package
+from portlake.functions.columns import nan_to_null
 
+#: Quotes are doubled within a quoted text, and nothing else is special there.
+_CSV = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def read_sas(spark: SparkSession, path_glob: str, schema: T.StructType = schemas.ARRIVALS,
-             encoding: str = "ISO-8859-1", chunk_rows: int = 100_000,
-             file_format: str | None = None) -> DataFrame:
-    """Decode SAS files (``sas7bdat`` or XPORT) matching ``path_glob`` in parallel.
 
-    Only file paths are shuffled to the tasks (one file per task); each task
-    reads its file in chunks of ``chunk_rows``.  Columns missing from a file come
-    back NULL; NaN numerics become NULL.  A ``source_file`` column in ``schema``
-    receives the file's base name.
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Store the only column of ``lines`` as text, each value followed by a line feed.
+
+    The rows' order is kept over the files of ``path``, taken by name.
+    """
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text at ``path`` as (line_no, line), numbered from 1 without gaps.
+
+    Several files count as one text, in the order of their names.  A carriage return
+    before the line feed is not part of the line; blank lines are rows with empty text.
     """
-    ship_package(spark)
-    files = (spark.read.format("binaryFile").load(path_glob).select("path"))
-    n = max(1, files.count())
-    files = files.repartition(n, "path")
-    names = [f.name for f in schema.fields]
-    numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)}
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for uri in batch["path"]:
-                local = uri[len("file:"):] if uri.startswith("file:") else uri
-                base = local.rsplit("/", 1)[-1]
-                reader = pd.read_sas(local, format=file_format, encoding=encoding,
-                                     chunksize=chunk_rows, iterator=True)
-                with reader:
-                    for chunk in reader:
-                        chunk.columns = [str(c).lower() for c in chunk.columns]
-                        out = pd.DataFrame(index=chunk.index)
-                        for name in names:
-                            if name == "source_file" and name not in chunk:
-                                out[name] = base
-                            elif name in chunk:
-                                col = chunk[name]
-                                out[name] = (pd.to_numeric(col, errors="coerce")
-                                             if name in numeric else col.astype(object))
-                            else:
-                                out[name] = None
-                        for name in numeric:
-                            out[name] = out[name].astype("float64")
-                        yield out
-
-    return files.mapInPandas(decode, schema=schema)
-
-
-def read_label_text(spark: SparkSession, path: str) -> DataFrame:
-    """Label file(s) as (line_no, line) rows in file order, one file per task."""
-    whole = spark.read.text(path, wholetext=True)
-    return (whole
-            .select(F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-            .select((F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    part = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", *part, F.monotonically_increasing_id().alias("id"))
+    # One row per part of a file, so these can be broadcast: some 200 bytes for every 128 MB of text.
+    parts = lines.groupBy("file", "start").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    return lines.join(F.broadcast(parts), ["file", "start"]).select(
+        (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"))
+
+
+def write_csv(table: DataFrame, path: str, sep: str = ",", headers: list[str] | None = None) -> None:
+    """Store ``table`` as delimited text with a header line in every file of ``path``.
+
+    ``headers`` names the columns in the text, if not by their own names.  Texts are
+    quoted, NULL is left empty, and so is NaN.
+    """
+    doubles = {name for name, kind in table.dtypes if kind == "double"}
+    clean = table.select(*[nan_to_null(f"`{c}`").alias(c) if c in doubles else F.col(f"`{c}`") for c in table.columns])
+    (clean.toDF(*(headers or table.columns)).write.mode("overwrite")
+     .options(**_CSV, sep=sep, nullValue="", emptyValue='""').csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-             null_value: str | None = None) -> DataFrame:
-    """Delimited text with a header, read with a declared schema."""
-    reader = spark.read.schema(schema).option("header", True).option("sep", sep)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+             headers: list[str] | None = None) -> DataFrame:
+    """Delimited text with a header line, as the columns of ``schema``.
+
+    ``headers`` are the names of these columns in the text, which may hold them in any
+    order and others besides.  An empty field is NULL, a quoted empty one is empty text.
+    Numbers and dates that cannot be read are NULL.  A file is read by one task, as a
+    line break within quotes looks like any other; land large texts as several files.
+    """
+    # Spark returns both kinds of empty field as NULL unless quoted ones are marked.
+    empty = f"empty {uuid.uuid4().hex}"
+    text = spark.read.options(**_CSV, sep=sep, multiLine=True, nullValue="", emptyValue=empty).csv(path)
+    value = {f.name: F.col(f"`{header}`") for f, header in zip(schema, headers or schema.names, strict=True)}
+    return text.select(*[
+        (F.when(value[f.name] == empty, "").otherwise(value[f.name]) if f.dataType == T.StringType()
+         else value[f.name].try_cast(f.dataType)).alias(f.name) for f in schema])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -95,11 +90,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_csv_copy(df: DataFrame, path: str) -> None:
-    """Store a CSV copy with a header (a folder of part files)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table; with ``schema`` columns come back in declared order."""
     if schema is None:

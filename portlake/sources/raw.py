@@ -1,10 +1,10 @@
-"""Readers of the four raw inputs, each with its declared schema.
+"""Readers of the raw inputs, each with its declared schema.
 
 ``root`` is a folder holding ``arrivals.parquet``, ``label_lines.parquet``,
-``city_temperatures.parquet`` and ``city_demographics.parquet``, which is how
-the loading jobs receive the monthly arrival files, the label text and the two
-city files once landed as Parquet.  CSV and SAS readers for the original
-formats are in :mod:`portlake.sources.files`.
+``city_temperatures.parquet``, ``city_demographics.parquet`` and
+``airport_codes.parquet``, which is how the loading jobs receive the monthly
+arrival files, the label text and the other files once landed as Parquet.
+Readers for their text formats are in :mod:`portlake.sources.files`.
 """
 
 from __future__ import annotations
@@ -50,3 +50,7 @@ def read_city_temperatures(spark: SparkSession, root: str) -> DataFrame:
 def read_city_demographics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.CITY_DEMOGRAPHICS).parquet(
         table_path(root, "city_demographics"))
+
+
+def read_airport_codes(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.AIRPORT_CODES).parquet(table_path(root, "airport_codes"))

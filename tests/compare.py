@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["arrivals", "label_lines", "city_temperatures", "city_demographics"]
+RAW_TABLES = ["arrivals", "label_lines", "city_temperatures", "city_demographics", "airport_codes"]
 
 # DuckDB type names and the Spark type each must come back as.
 DUCK_TO_SPARK = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double",
