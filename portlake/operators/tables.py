@@ -51,7 +51,7 @@ def fact_immigration(arrivals: DataFrame, with_id: bool = True) -> DataFrame:
         return fact
     # months are loaded separately, so each one has a range of ids of its own
     month = (F.col("year") - 1970) * 12 + F.col("month")
-    own_range = F.shiftleft(F.coalesce(month, F.lit(0)).cast("long"), 51)
+    own_range = F.shiftleft(F.coalesce(month, F.lit(0)).cast("long"), 53)
     return fact.select((own_range + F.monotonically_increasing_id()).alias("immigration_id"), "*")
 
 

@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portlake.functions.columns import revision_of
+from portlake.kept_tables import current_table, upsert_arrivals
 from portlake.operators import (airports, analytics, approx, climate, demography, linkage, lookups, models,
                                 quality, revisions, timeseries)
 from portlake.plans import warehouse
@@ -91,8 +93,13 @@ def dim_airport(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_arrival_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Current records: each record once, in its latest delivered revision."""
-    return Inputs(spark, root).current
+    """Current records: each record once, in its latest delivered revision.
+
+    They are upserted into a stored table and read back from it.
+    """
+    current = current_table(spark, fresh_dir(spark, "current"))
+    upsert_arrivals(Inputs(spark, root).arrivals, current)
+    return current.read().withColumn("revision", revision_of("source_file"))
 
 
 # --- the state comparison ------------------------------------------------------

@@ -10,22 +10,23 @@ restart continues rather than repeats:
   into a folder named by the batch id, replaced when a batch is replayed, so a
   replay after a failure overwrites instead of appending twice.
 
-A file may land however late: no row is dropped for its age.  Revised records
-(same ``cicid``, a later ``_rN`` file) are not rewritten in place.  Each batch
-appends the versions that it brings, and a reader takes the latest version of
-each record.  A batch thus costs as much as its own rows, whatever is stored.
+A file may land however late: no row is dropped for its age.  A revised record
+(same ``cicid``, a later ``_rN`` file) replaces the stored one.  The counts are stored
+apart from the records: each batch looks up the versions that it replaces, takes
+them out of the counts and adds the new ones, so reading counts reads no records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from portlake import schemas
 from portlake.functions.columns import sas_date
-from portlake.operators import quality, tables, timeseries
+from portlake.kept_tables import KeptTable, current_table, new_versions, upsert_arrivals
+from portlake.operators import quality, tables
 from portlake.sources.files import write_table
 
 _DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,6 +53,12 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def _batch_row_id(batch_id: int) -> Column:
+    """A number that no row of any batch shares: 21 bits of batch, 16 of task, 26 of row."""
+    row = F.monotonically_increasing_id()
+    return (F.lit(batch_id).cast("long") * (1 << 42) + F.shiftright(row, 33) * (1 << 26) + row.bitwiseAND((1 << 33) - 1))
+
+
 # --- removing repeated rows -----------------------------------------------------------
 
 def start_dedup(stream: DataFrame, out_path: str, checkpoint: str,
@@ -84,7 +91,8 @@ def start_quarantine(stream: DataFrame, ports: DataFrame, fact_root: str, quaran
                                                                     "reason")
             good = checked.where(F.col("reason").isNull()).drop("reason")
             write_table(bad, _batch_path(quarantine_root, batch_id))
-            write_table(good.select(*tables.fact_columns()), _batch_path(fact_root, batch_id))
+            write_table(good.select(_batch_row_id(batch_id).alias("immigration_id"), *tables.fact_columns()),
+                        _batch_path(fact_root, batch_id))
         finally:
             checked.unpersist()
 
@@ -104,35 +112,48 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
         "cicid", "source_file", "reason")
 
 
-# --- stored versions of the records ---------------------------------------------------
+# --- counts that follow revisions -----------------------------------------------------
 
-def append_versions(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Store the distinct ``rows`` of one batch; a replay of the batch replaces them."""
-    write_table(rows.distinct(), _batch_path(root, batch_id))
+#: What the running counts need to know of a record.
+COUNTED_COLUMNS = ["cicid", "i94port", "arrdate", "i94addr", "source_file"]
+_COUNTS = T.StructType([T.StructField("state_code", T.StringType()), T.StructField("port_code", T.StringType()),
+                        T.StructField("arrival_date", T.DateType()), T.StructField("arrivals", T.LongType())])
 
 
-def read_versions(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """All stored rows, with the arrival columns that were stored."""
-    names = columns or schemas.ARRIVALS.fieldNames()
-    return spark.read.schema(T.StructType([schemas.ARRIVALS[n] for n in names])).parquet(root).select(*names)
+def _counts_table(spark: SparkSession, root: str) -> KeptTable:
+    """Arrivals per state, port and day; a batch adds positive and negative changes."""
+    def summed(changes: DataFrame) -> DataFrame:
+        return (changes.groupBy("state_code", "port_code", "arrival_date").agg(F.sum("arrivals").alias("arrivals"))
+                .where("arrivals <> 0"))
 
+    return KeptTable(spark, f"{root}/counts", _COUNTS, summed)
 
-def read_current(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """The latest stored version of each record."""
-    return tables.current_records(read_versions(spark, root, columns), columns)
 
+def _count_changes(versions: DataFrame) -> DataFrame:
+    """One arrival more for every new version, and one less for the version it replaces."""
+    def counted(side: str, change: int):
+        record = F.col(side)
+        return F.when(record.isNotNull(), F.struct(
+            record["i94addr"].alias("state_code"), record["i94port"].alias("port_code"),
+            sas_date(record["arrdate"]).alias("arrival_date"), F.lit(change).cast("long").alias("arrivals")))
 
-#: What the running counts need to know of a record.
-COUNTED_COLUMNS = ["cicid", "arrdate", "i94port", "i94addr", "source_file"]
+    return versions.select(F.explode(F.array_compact(F.array(counted("new", 1), counted("old", -1)))).alias("c")).select("c.*")
 
 
 def start_counts(stream: DataFrame, root: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Keep what :func:`port_daily_counts` and :func:`state_running_totals` count up to date."""
-    def store(batch: DataFrame, batch_id: int) -> None:
-        append_versions(batch.select(*COUNTED_COLUMNS), root, batch_id)
+    """Keep what :func:`port_daily_counts` and :func:`state_running_totals` read up to date."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        records, counts = current_table(spark, f"{root}/records", COUNTED_COLUMNS), _counts_table(spark, root)
+        versions = new_versions(batch, records, batch_id).persist()
+        try:
+            counts.add(counts.merge(_count_changes(versions)), batch_id)
+            records.add(versions.select("new.*"), batch_id)
+        finally:
+            versions.unpersist()
 
-    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -140,29 +161,38 @@ def start_counts(stream: DataFrame, root: str, checkpoint: str,
 
 def port_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per port and day over the records that have landed."""
-    return timeseries.daily_arrivals_by_port(read_current(spark, root, COUNTED_COLUMNS))
+    return (_counts_table(spark, root).read().groupBy("port_code", "arrival_date")
+            .agg(F.sum("arrivals").alias("arrivals")))
 
 
 def state_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per state of address: arrivals, distinct non-null ports, latest arrival."""
-    return (read_current(spark, root, COUNTED_COLUMNS).groupBy(F.col("i94addr").alias("state_code"))
-            .agg(F.count(F.lit(1)).alias("arrivals"), F.countDistinct("i94port").alias("ports"),
-                 F.max(sas_date("arrdate")).alias("last_arrival")))
+    return (_counts_table(spark, root).read().groupBy("state_code")
+            .agg(F.sum("arrivals").alias("arrivals"), F.countDistinct("port_code").alias("ports"),
+                 F.max("arrival_date").alias("last_arrival")))
 
 
 # --- ingesting files into the current-records table ---------------------------------
 
-LOG_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
+_DELIVERED = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("cicid", T.DoubleType()),
                            T.StructField("rows", T.LongType())])
 
 
+def _delivered_table(spark: SparkSession, root: str) -> KeptTable:
+    """How often each file has delivered each record."""
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source_file", "cicid").agg(F.sum("rows").alias("rows"))
+
+    return KeptTable(spark, root, _DELIVERED, summed)
+
+
 def start_file_ingest(stream: DataFrame, current_root: str, log_root: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Ingest landing files exactly once: count each file's rows and store its records."""
+    """Ingest landing files exactly once: log their rows and upsert their records."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")),
-                    _batch_path(log_root, batch_id))
-        append_versions(batch, current_root, batch_id)
+        delivered = _delivered_table(batch.sparkSession, log_root)
+        delivered.add(delivered.merge(batch.select("source_file", "cicid", F.lit(1).cast("long").alias("rows"))), batch_id)
+        upsert_arrivals(batch, current_table(batch.sparkSession, current_root), batch_id)
 
     writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     if available_now:
@@ -170,10 +200,12 @@ def start_file_ingest(stream: DataFrame, current_root: str, log_root: str, check
     return writer.start()
 
 
-def ingest_log(spark: SparkSession, current_root: str, log_root: str) -> DataFrame:
+def read_current(spark: SparkSession, current_root: str) -> DataFrame:
+    """The current records that :func:`start_file_ingest` keeps."""
+    return current_table(spark, current_root).read()
+
+
+def ingest_log(spark: SparkSession, log_root: str) -> DataFrame:
     """Rows and distinct rows of each delivered file, in however many parts it landed."""
-    rows = (spark.read.schema(LOG_SCHEMA).parquet(log_root)
-            .groupBy("source_file").agg(F.sum("rows").alias("rows")))
-    distinct = (read_versions(spark, current_root, ["cicid", "source_file"]).distinct()
-                .groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows")))
-    return rows.join(distinct, "source_file")
+    return (_delivered_table(spark, log_root).read().groupBy("source_file")
+            .agg(F.sum("rows").alias("rows"), F.count("*").alias("distinct_rows")))

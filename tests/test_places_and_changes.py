@@ -98,5 +98,5 @@ def test_correlations_with_ties_and_without_pairs(spark):
         spark.createDataFrame(pairs, "measure string, x double, y double"), ["up", "flat", "tied", "one", "none"]).collect()}
     assert found["up"][0] == 4 and 0.97 < found["up"][1] < 1 and math.isclose(found["up"][2], 1)
     # ranks 1.5, 1.5, 3, 4 and 1.5, 3.5, 3.5, 1.5
-    assert found["tied"][0] == 4 and math.isclose(found["tied"][2], -0.5 / math.sqrt(4.5 * 4), abs_tol=1e-9)
+    assert found["tied"][0] == 4 and math.isclose(found["tied"][2], -1 / math.sqrt(4.5 * 4), abs_tol=1e-9)
     assert found["flat"] == (4, None, None) and found["one"] == (1, None, None) and found["none"] == (0, None, None)
