@@ -3,7 +3,7 @@
 Training counts the n-grams (one to four characters) of every labelled text into
 ``BUCKETS`` hash buckets per language.  The smoothed log-probabilities are a
 matrix of one row per language, small enough to broadcast.  A text scores the sum
-of its n-grams' columns; numpy gathers them for a whole batch at once.
+of its n-grams' columns: one sparse product for a whole batch of texts.
 
 That a language is likelier than the others does not mean that a text is in it.  A
 text's *fit*, the mean log-probability of its n-grams, tells: it does not grow with
@@ -36,7 +36,7 @@ _CHUNK = 1 << 20
 def _grams(text: str | None) -> np.ndarray | None:
     """How often each bucket occurs in ``text``; None without a letter."""
     letters = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # number signs such as a half are no digits
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     counts = np.zeros(BUCKETS)
@@ -61,16 +61,21 @@ class LanguageModel:
 
     def predict(self, texts: list) -> list[tuple[str, float]]:
         """(language, probability) of each text; ties go to the first name."""
-        return [self.likeliest(_grams(text)) for text in texts]
-
-    def likeliest(self, counts: np.ndarray | None) -> tuple[str, float]:
-        """(language, probability) of a text with these n-grams."""
-        if counts is None or not self.languages:
-            return "und", 0.0
-        used = np.flatnonzero(counts)
-        score = self.prior + self.log_prob[:, used] @ counts[used]
-        best = int(score.argmax())
-        return self.languages[best], float(1 / np.exp(score - score[best]).sum())
+        return self.likeliest([_grams(text) for text in texts])
+
+    def likeliest(self, counts: list[np.ndarray | None]) -> list[tuple[str, float]]:
+        """(language, probability) of texts with these n-grams."""
+        used = [np.flatnonzero(c) for c in counts if c is not None]
+        if not used or not self.languages:
+            return [("und", 0.0)] * len(counts)
+        # The texts' counts as a sparse matrix: the buckets of one text after another.
+        starts = np.cumsum([0, *map(len, used[:-1])])
+        values = np.concatenate([c[u] for c, u in zip((c for c in counts if c is not None), used)])
+        score = self.prior[:, None] + np.add.reduceat(self.log_prob[:, np.concatenate(used)] * values, starts, axis=1)
+        best = score.argmax(axis=0)
+        certain = 1 / np.exp(score - score.max(axis=0)).sum(axis=0)
+        found = iter(zip((self.languages[b] for b in best), certain.tolist()))
+        return [("und", 0.0) if c is None else next(found) for c in counts]
 
     def fit(self, counts: np.ndarray | None, learned_as: str | None = None) -> float | None:
         """Mean log-probability of a text's n-grams; None without a letter.
@@ -168,11 +173,11 @@ def without_foreign(documents: DataFrame, model: LanguageModel, lowest: dict[str
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        def known(text: str | None) -> bool:
-            counts = _grams(text)
-            lang, score = shared.value.likeliest(counts)
-            return score >= min_score and lang in lowest and shared.value.fit(counts) >= lowest[lang]
-        return lambda texts: [(known(text),) for text in texts]
+        def known(texts: list) -> list[tuple[bool]]:
+            counts = [_grams(text) for text in texts]
+            return [(score >= min_score and lang in lowest and shared.value.fit(c) >= lowest[lang],)
+                    for c, (lang, score) in zip(counts, shared.value.likeliest(counts))]
+        return known
 
     marked = add_columns(documents.select("text", F.struct("*").alias("row")), "text", {"known": "boolean"}, start)
     return marked.filter("known").select("row.*")

@@ -26,8 +26,9 @@ from portlake.storage import stored
 
 SEED = 42
 PIVOTS = [xxhash.xxh64_intdigest(f"pivot {i}") - (1 << 63) for i in range(12)]
-#: Bit blocks beyond the number of bits that may differ; more make the keys longer.
-SPARE_BLOCKS = 3
+#: Bit blocks beyond the number of bits that may differ.  More make the keys longer and more
+#: numerous, and leave the pivots fewer pairs to discard.
+SPARE_BLOCKS = 2
 _CHUNK = 1 << 16
 
 

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -104,6 +105,24 @@ def test_language_of_odd_texts(spark, documents):
             assert row.lang_pred in model.languages
 
 
+def test_number_signs_are_no_letters():
+    model = language.LanguageModel(["en"], np.ones((1, language.BUCKETS)), np.ones(1))
+    texts = ["½ ²", "Ⅷ", "_12_", None, "", "½a"]
+    assert [lang for lang, _ in model.predict(texts)] == ["und"] * 5 + ["en"]
+
+
+def test_batches_score_like_single_texts():
+    random_state = np.random.default_rng(0)
+    model = language.LanguageModel(["a", "b", "c"], random_state.random((3, language.BUCKETS)), np.array([1.0, 2.0, 3.0]))
+    texts = ["one", None, "two words", "", "three", "1"]
+    for text, (lang, score) in zip(texts, model.predict(texts)):
+        assert (lang, pytest.approx(score)) == model.predict([text])[0]
+        if lang != "und":
+            counts = language._grams(text)
+            plain = np.exp(model.prior + model.log_prob @ counts)
+            assert score == pytest.approx(plain.max() / plain.sum()) and lang == "abc"[plain.argmax()]
+
+
 def test_without_rows_or_labels(spark):
     none = spark.createDataFrame([], "doc_id long, lang string, text string")
     unlabelled = spark.createDataFrame([(1, None, "some text")], none.schema)
