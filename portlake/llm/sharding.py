@@ -71,12 +71,12 @@ def read_shards(spark: SparkSession, path: str, shards: int) -> DataFrame:
     empty table gives none.  Columns of the rows named shard or slot are replaced.
     """
     stored = spark.read.parquet(path)
-    # One row per bucket, so these stay small: 24 bytes for every BUCKET_BYTES of the table.
+    # One row per bucket, so these can be broadcast: 24 bytes for every BUCKET_BYTES of the table.
     sizes = stored.groupBy("bucket").agg(F.count("*").alias("rows"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"),
                            F.sum("rows").over(Window.partitionBy()).alias("total"))
-    ordered = stored.join(offsets, "bucket").withColumn("at", F.col("offset") + F.col("position"))
+    ordered = stored.join(F.broadcast(offsets), "bucket").withColumn("at", F.col("offset") + F.col("position"))
     shard = F.expr(f"((at + 1) * {shards} - 1) div total")
     slot = F.expr(f"at - shard * total div {shards}")
     return (ordered.withColumn("shard", shard).withColumn("slot", slot)
