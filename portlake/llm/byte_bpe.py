@@ -42,18 +42,18 @@ with recursive tok(w, pos, id) using key (pos) as (
   select w, pos, id from start
  union all
   (with pairs as materialized (
-     select p.w, p.pos, p.next_pos, p.id, m.merged
-     from (select w, pos, id, lead(pos) over o next_pos,
+     select p.w, p.pos, p.before, p.id, m.merged
+     from (select w, pos, id, lag(pos) over o before,
                   case when lead(w) over o = w then id::bigint * 65536 + lead(id) over o end pair
            from tok where id is not null window o as (order by pos)) p
      left join merges m on m.pair = p.pair),
    best as materialized (
-     select w, arg_min(pos, merged::hugeint << 40 | pos) pos, arg_min(next_pos, merged::hugeint << 40 | pos) next_pos
-     from pairs group by w having min(merged) is not null)
-   select p.w, p.pos, case when p.pos = b.pos then p.merged when p.pos <> b.next_pos then p.id end
+     select w, min(merged::bigint << 40 | pos) & ((1::bigint << 40) - 1) pos
+     from pairs where merged is not null group by w)
+   select p.w, p.pos, case when p.pos = b.pos then p.merged when p.before is distinct from b.pos then p.id end
    from pairs p join best b on p.w = b.w)
 )
-select list(id order by pos) ids from tok where id is not null group by w order by w
+select w, id from tok where id is not null order by pos
 """
 
 #: The same for long words.  Where pairs of lowest rank overlap, as in "aaaa", every other one
@@ -73,12 +73,12 @@ with recursive tok(w, pos, id) using key (pos) as (
      from pairs where lowest is not null)
    select w, pos, case when first then merged when not coalesce(lag(first) over (order by pos), false) then id end from chosen)
 )
-select list(id order by pos) ids from tok where id is not null group by w order by w
+select w, id from tok where id is not null order by pos
 """
 
+#: Each character of a result stands for one byte.  One thread keeps the order within a group.
 _DECODE = """
-select unhex(string_agg(hex, '' order by pos)) bytes
-from tokens join vocabulary using (id) group by w order by w
+select string_agg(text, '') from (select w, text from start join vocabulary using (id) order by pos) group by w order by w
 """
 
 
@@ -100,7 +100,7 @@ class ByteBpe:
                      for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
             made = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()),
                              "merged": pa.array([m for _, m in pairs], pa.int32())})
-            words = pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]})
+            words = pa.table({"id": pa.array(ranks.values(), pa.int32()), "text": [t.decode("latin-1") for t in ranks]})
             self._open = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
             self._open.register("made", made)
             self._open.register("words", words)
@@ -114,22 +114,22 @@ class ByteBpe:
                 self._inside[[a << 8 | b for a, b in zip(token, token[1:])]] = True
         return self._open
 
-    def _query(self, sql: str, name: str, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """One result per group of ``sizes`` ids, which the query sees as rows (w, pos, id)."""
+    def _query(self, sql: str, ids: np.ndarray, sizes: np.ndarray) -> pa.Table:
+        """What ``sql`` makes of groups of ``sizes`` ids, which are its rows (w, pos, id)."""
         con = self._connect()
         w = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        con.register(name, pa.table({"w": w, "pos": np.arange(len(w)), "id": ids}))
-        return pa.concat_arrays(con.sql(sql).to_arrow_table().column(0).chunks)
+        con.register("start", pa.table({"w": w, "pos": np.arange(len(w)), "id": ids}))
+        return con.sql(sql).to_arrow_table()
 
     def _merge(self, sql: str, words: list[bytes]) -> list[bytes]:
         """The token ids of each word, as bytes of 32-bit numbers."""
         merged = []
         for at in range(0, len(words), WORDS_PER_QUERY):
             part = words[at:at + WORDS_PER_QUERY]
-            lists = self._query(sql, "start", self._byte[np.frombuffer(b"".join(part), np.uint8)], np.fromiter(map(len, part), int))
-            ids = lists.values.to_numpy().astype(np.int32).tobytes()
-            edges = (4 * lists.offsets.to_numpy()).tolist()
-            merged += [ids[a:b] for a, b in zip(edges, edges[1:])]
+            tokens = self._query(sql, self._byte[np.frombuffer(b"".join(part), np.uint8)], np.fromiter(map(len, part), int))
+            ids = tokens["id"].to_numpy().astype(np.int32).tobytes()
+            edges = (4 * np.cumsum(np.bincount(tokens["w"].to_numpy(), minlength=len(part)))).tolist()
+            merged += [ids[a:b] for a, b in zip([0, *edges], edges)]
         return merged
 
     def _cut(self, word: bytes) -> list[bytes]:
@@ -141,20 +141,23 @@ class ByteBpe:
     def _learn_words(self, stretches: set[str]) -> None:
         known = self._ids
         cut = {s: self._pieces.findall(s) for s in stretches}
-        parts, new = {}, set()
+        short, long = {}, {}
         for piece in {p for pieces in cut.values() for p in pieces if p not in known}:
             word = piece.encode()
             whole = self.ranks.get(word)
-            if whole is None:
-                parts[piece] = [word] if len(word) <= LONG else self._cut(word)
-                new.update(parts[piece])
-            else:
+            if whole is not None:
                 known[piece] = whole.to_bytes(4, "little")
-        merged = {}
-        for sql, words in ((_MERGE, [p for p in new if len(p) <= LONG]), (_MERGE_LONG, [p for p in new if len(p) > LONG])):
-            merged.update(zip(words, self._merge(sql, words), strict=True))
-        for piece, words in parts.items():
-            known[piece] = merged[words[0]] if len(words) == 1 else b"".join([merged[w] for w in words])
+            elif len(word) <= LONG:
+                short[piece] = word
+            else:
+                long[piece] = self._cut(word)
+        known.update(zip(short, self._merge(_MERGE, list(short.values())), strict=True))
+        if long:
+            parts = set().union(*long.values())
+            merged = {}
+            for sql, some in ((_MERGE, [p for p in parts if len(p) <= LONG]), (_MERGE_LONG, [p for p in parts if len(p) > LONG])):
+                merged.update(zip(some, self._merge(sql, some), strict=True))
+            known.update((piece, b"".join([merged[w] for w in words])) for piece, words in long.items())
         for stretch, pieces in cut.items():
             if len(pieces) > 1:
                 known[stretch] = b"".join([known[p] for p in pieces])
@@ -174,8 +177,8 @@ class ByteBpe:
         """The bytes behind each list of ids; None counts as empty."""
         lists = [np.zeros(0, np.int32) if ids is None else ids for ids in lists]
         sizes = np.fromiter(map(len, lists), int)
-        found = iter(self._query(_DECODE, "tokens", np.concatenate(lists), sizes).to_pylist() if sizes.any() else ())
-        return [(next(found) if size else b"",) for size in sizes]
+        found = iter(self._query(_DECODE, np.concatenate(lists), sizes)[0].to_pylist() if sizes.any() else ())
+        return [(next(found).encode("latin-1") if size else b"",) for size in sizes]
 
 
 def encode(texts: DataFrame, rank_file: str) -> DataFrame:
