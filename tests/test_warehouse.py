@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portlake.plans import reports, warehouse
 from portlake.plans.inputs import Inputs
+from portlake.sources.files import read_csv
 
 
 def test_build_warehouse_round_trip(spark, sf_tiny):
@@ -25,7 +26,9 @@ def test_build_warehouse_round_trip(spark, sf_tiny):
             assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0
     for name in tables:
         if name != "immigration":
-            assert os.path.isdir(os.path.join(out, "csv", name))
+            stored = warehouse.read_stored(spark, out, name)
+            copy = read_csv(spark, warehouse.csv_path(out, name), stored.schema)
+            assert copy.exceptAll(stored).count() == stored.exceptAll(copy).count() == 0
     assert os.path.isdir(os.path.join(out, "quarantine", "temperature"))
 
 
