@@ -1,25 +1,31 @@
 """Web archives (WARC files): writing pages to them, and a data source that reads them.
 
-Writing is plain Spark.  A record ends in two line breaks, which is a line separator
-to the text writer, so archives land on any store with Spark's own commit protocol.
-Pages with equal payloads are stored once; the others are ``revisit`` records.
+Spark builds the records.  Pages with equal payloads are stored once; the others are
+``revisit`` records.  A Python data source writes and reads the files.
 
-Reading is a Python data source with one partition per file.  It reads a record's
-headers first and seeks past the block if a filter on them rules the record out.
+Each record is a gzip member by itself, which any gzip tool reads.  Its header also tells
+its length.  The reader decompresses a record's own headers first, and if a filter on them
+rules the record out, it goes on behind the member and never decompresses the payload.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
+import struct
+import uuid
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
+                                    InputPartition, IsNotNull, WriterCommitMessage)
+from pyspark.sql.types import StructType
 
 from portlake.storage import ship_package
 
@@ -27,12 +33,19 @@ from portlake.storage import ship_package
 HEADERS = {"record_id": b"warc-record-id", "record_type": b"warc-type", "url": b"warc-target-uri",
            "refers_to": b"warc-refers-to", "payload_digest": b"warc-payload-digest"}
 #: ``payload_length`` is the length that the page had, also where a revisit leaves it out.
-SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_length bigint, payload binary"
-_ARROW = pa.schema([(name, pa.string()) for name in HEADERS] + [("payload_length", pa.int64()), ("payload", pa.binary())])
+#: ``problem`` says why a record could not be read, and is NULL for all others.
+SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_length bigint, payload binary, problem string"
+_ARROW = pa.schema([(name, pa.string()) for name in HEADERS]
+                   + [("payload_length", pa.int64()), ("payload", pa.binary()), ("problem", pa.string())])
 _END = "\r\n"
 _ID_PREFIX = "<urn:page:"
 #: Bytes of payload after which the reader hands its rows on.
 _BATCH_BYTES = 8 << 20
+#: Start of a gzip member with an extra field "sl": its length and that of its content.
+_MEMBER = "<4s6xH2sHII"
+_MEMBER_SIZE = struct.calcsize(_MEMBER)
+_MEMBER_START, _LENGTHS = b"\x1f\x8b\x08\x04", b"sl"
+_BROKEN = (EOFError, zlib.error, gzip.BadGzipFile)
 
 
 def base32_sha1(data: Column) -> Column:
@@ -69,14 +82,15 @@ def _records(pages: DataFrame) -> DataFrame:
 
 def write_archives(pages: DataFrame, path: str, shared_from: int = 0,
                    compression: str = "gzip") -> None:
-    """Writes each row of ``pages`` (page_id, url, html) as a record below ``path``.
+    """Adds archives to the folder ``path``, with a record for each row of ``pages`` (page_id, url, html).
 
     Of pages with equal html of at least ``shared_from`` bytes, the one with the
     smallest page_id holds it and the others refer to that one.  Pages with a
     shorter html all hold theirs.  A NULL html counts as empty, a NULL url leaves
     the header out.  A repeated row is a further record of the same kind.  A row
     without page_id has no identifier in its record.  Other columns are ignored.
-    ``compression`` holds for each file as a whole; ``none`` suits tools that seek.
+    ``compression`` is ``gzip`` or ``none``.  Executors write the files themselves, so
+    ``path`` is on a store that pyarrow reaches.
     """
     pages = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
              .withColumn("digest", base32_sha1(F.col("html"))))
@@ -85,8 +99,70 @@ def write_archives(pages: DataFrame, path: str, shared_from: int = 0,
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     revisits = (digests.join(first, "digest").filter("page_id > refers_to")
                 .select("page_id", "digest", "refers_to").distinct())
+    _register(pages.sparkSession)
     (_records(pages.join(revisits, ["page_id", "digest"], "left"))
-     .write.option("lineSep", _END * 2).option("compression", compression).text(path))
+     .write.format("warc").option("compression", compression).mode("append").save(path))
+
+
+def _packed(record: bytes | pa.Buffer) -> bytes:
+    """``record`` as a gzip member that tells its length."""
+    data, size = zlib.compress(record, wbits=-zlib.MAX_WBITS), len(record)
+    start = struct.pack(_MEMBER, _MEMBER_START, 12, _LENGTHS, 8, _MEMBER_SIZE + len(data) + 8, size)
+    return start + data + struct.pack("<II", zlib.crc32(record), size)
+
+
+def _packed_length(file: io.BufferedReader) -> int:
+    """The length of the gzip member that starts here, 0 if it does not tell or there is none."""
+    at = file.tell()
+    start = file.read(_MEMBER_SIZE)
+    file.seek(at)
+    if len(start) < _MEMBER_SIZE:
+        return 0
+    magic, _, field, _, length, _ = struct.unpack(_MEMBER, start)
+    return length if (magic, field) == (_MEMBER_START, _LENGTHS) else 0
+
+
+@dataclass
+class _Written(WriterCommitMessage):
+    name: str
+
+
+class WarcWriter(DataSourceArrowWriter):
+    """Writes a column of records to one archive per task.
+
+    Archives stay in a folder of this run, which readers ignore, until all tasks are done.
+    So what a lost or repeated task leaves behind never counts.
+    """
+
+    def __init__(self, path: str, gzipped: bool):
+        self.path, self.gzipped = path, gzipped
+        self.pending = f"_pending-{uuid.uuid4().hex}"
+
+    def _folders(self) -> tuple[fs.FileSystem, str, str]:
+        store, folder = fs.FileSystem.from_uri(self.path)
+        store.create_dir(f"{folder}/{self.pending}", recursive=True)
+        return store, folder, f"{folder}/{self.pending}"
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
+        store, _, pending = self._folders()
+        name = f"part-{uuid.uuid4().hex}.warc{'.gz' if self.gzipped else ''}"
+        with store.open_output_stream(f"{pending}/{name}", compression=None, buffer_size=1 << 20) as out:
+            for batch in iterator:
+                for value in batch.column(0):
+                    record = value.as_buffer().to_pybytes() + 2 * _END.encode()
+                    out.write(_packed(record) if self.gzipped else record)
+        return _Written(name)
+
+    def commit(self, messages: list[_Written | None]) -> None:
+        store, folder, pending = self._folders()
+        for message in messages:
+            if message:
+                store.move(f"{pending}/{message.name}", f"{folder}/{message.name}")
+        store.delete_dir(pending)
+
+    def abort(self, messages: list[_Written | None]) -> None:
+        store, _, pending = self._folders()
+        store.delete_dir(pending)
 
 
 class _File(InputPartition):
@@ -118,8 +194,8 @@ class WarcReader(DataSourceReader):
             files = store.get_file_info(fs.FileSelector(path, recursive=True))
         else:
             files = [found]
-        return [_File(f.path) for f in files
-                if f.type == fs.FileType.File and not f.base_name.startswith(("_", ".")) and f.size]
+        return [_File(f.path) for f in files if f.type == fs.FileType.File and f.size
+                and not any(part.startswith(("_", ".")) for part in f.path[len(path):].split("/"))]
 
     def _fits(self, row: dict[str, str | None]) -> bool:
         return all(row[name] is not None and (values is None or row[name] in values)
@@ -131,39 +207,90 @@ class WarcReader(DataSourceReader):
         store, _ = fs.FileSystem.from_uri(self.path)
         rows, size = [], 0
         with store.open_input_file(partition.path) as raw:
-            file = io.BufferedReader(raw, 1 << 20)
-            if file.peek(2)[:2] == b"\x1f\x8b":
-                file = gzip.GzipFile(fileobj=file)
-            for row in self._records(file):
+            for row in filter(None, self._rows(io.BufferedReader(raw, 1 << 20))):
                 rows.append(row)
-                size += len(row["payload"] or b"") + 500
+                size += len(row.get("payload") or b"") + 500
                 if size > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _ARROW)
                     rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
-    def _records(self, file: BinaryIO) -> Iterator[dict]:
+    def _problem(self, what: object) -> dict | None:
+        # Spark leaves pushed filters to this reader, and a row without headers fits none
+        return None if self.wanted else {"problem": str(what)}
+
+    def _rows(self, file: io.BufferedReader) -> Iterator[dict | None]:
+        """The records of a file; None for those not wanted."""
+        while length := _packed_length(file):
+            end = file.tell() + length
+            try:
+                # no more than the first record is asked for, so an unwanted payload stays packed
+                yield next(self._records(gzip.GzipFile(fileobj=_Part(file, length))), None)
+            except _BROKEN as error:
+                yield self._problem(error)
+            file.seek(end)
+        try:
+            yield from self._records(gzip.GzipFile(fileobj=file) if file.peek(2)[:2] == b"\x1f\x8b" else file)
+        except _BROKEN as error:
+            yield self._problem(error)
+
+    def _records(self, file: BinaryIO) -> Iterator[dict | None]:
+        lost = False  # after a bad record, up to the next line that starts one
         while line := file.readline():
-            if not line.strip():
-                continue
             if not line.startswith(b"WARC/"):
-                raise ValueError(f"no record starts at this line: {line[:80]!r}")
+                if line.strip() and not lost:
+                    lost = True
+                    yield self._problem(f"no record starts at this line: {line[:80]!r}")
+                continue
             headers = _headers(file)
-            length = int(headers[b"content-length"])
-            row = {name: headers[key].decode() if key in headers else None for name, key in HEADERS.items()}
-            if not self._fits(row):
-                file.seek(length, io.SEEK_CUR)
+            row = {name: headers[key].decode(errors="replace") if key in headers else None
+                   for name, key in HEADERS.items()}
+            length = _number(headers.get(b"content-length"))
+            lost = length is None
+            if lost:
+                row["problem"] = "no valid length"
+                yield row if self._fits(row) else None
                 continue
             end = file.tell() + length
-            row["payload_length"] = length
-            if headers.get(b"content-type", b"").startswith(b"application/http"):
-                file.readline()
-                row["payload_length"] = int(_headers(file).get(b"content-length", end - file.tell()))
-            has_payload = self.with_payload and row["record_type"] != "revisit"
-            row["payload"] = file.read(end - file.tell()) if has_payload else None
+            if self._fits(row):
+                self._read_block(file, headers, row, end)
+                yield row
+            else:
+                yield None
             file.seek(end)
-            yield row
+
+    def _read_block(self, file: BinaryIO, headers: dict[bytes, bytes], row: dict, end: int) -> None:
+        """Adds to ``row`` what the block up to ``end`` holds."""
+        length = None
+        if headers.get(b"content-type", b"").startswith(b"application/http"):
+            file.readline()
+            length = _number(_headers(file).get(b"content-length"))
+        here = max(end - file.tell(), 0)
+        row["payload_length"] = here if length is None else length
+        if self.with_payload and row["record_type"] != "revisit":
+            row["payload"] = file.read(here)
+            if len(row["payload"]) < here:
+                row["problem"] = "cut off"
+
+
+class _Part(io.RawIOBase):
+    """The next ``length`` bytes of ``file``."""
+
+    def __init__(self, file: BinaryIO, length: int):
+        self.file, self.left = file, length
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        data = self.file.read(self.left if size < 0 else min(size, self.left))
+        self.left -= len(data)
+        return data
+
+
+def _number(value: bytes | None) -> int | None:
+    return int(value) if value and value.isdigit() else None
 
 
 def _headers(file: BinaryIO) -> dict[bytes, bytes]:
@@ -176,7 +303,11 @@ def _headers(file: BinaryIO) -> dict[bytes, bytes]:
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(path)``; option ``payload`` false leaves payloads unread."""
+    """``spark.read.format("warc").load(path)``; option ``payload`` false leaves payloads unread.
+
+    ``write.format("warc").mode("append").save(path)`` takes one column of whole records;
+    option ``compression`` is ``gzip`` or ``none``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -185,10 +316,22 @@ class WarcSource(DataSource):
     def schema(self) -> str:
         return SCHEMA
 
-    def reader(self, schema) -> WarcReader:
+    def _path(self) -> str:
         path = self.options["path"]
-        return WarcReader(path if "://" in path or path.startswith("file:") else f"file://{path}",
-                          self.options.get("payload", "true").lower() == "true")
+        return path if "://" in path or path.startswith("file:") else f"file://{path}"
+
+    def reader(self, schema: StructType) -> WarcReader:
+        return WarcReader(self._path(), self.options.get("payload", "true").lower() == "true")
+
+    def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            raise ValueError("archives are only added to a folder; use mode append")
+        return WarcWriter(self._path(), self.options.get("compression", "gzip") == "gzip")
+
+
+def _register(spark: SparkSession) -> None:
+    ship_package(spark)
+    spark.dataSource.register(WarcSource)
 
 
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
@@ -196,11 +339,11 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
 
     Filters by equality or ``isin`` on header columns are applied before a block is
     read.  ``payload`` is NULL for revisits, and for all if it is not asked for.  Missing
-    headers are NULL.  Executors open the files themselves, so ``path`` is on a store
-    that pyarrow reaches (shared folder, HDFS, S3, GCS).
+    headers are NULL.  Records that can't be read are rows with a ``problem``, and reading
+    goes on at the next record.  Executors open the files themselves, so ``path`` is on a
+    store that pyarrow reaches (shared folder, HDFS, S3, GCS).
     """
-    ship_package(spark)
-    spark.dataSource.register(WarcSource)
+    _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 

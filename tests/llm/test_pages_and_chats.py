@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import json
+import pathlib
 import random
 
 import pytest
@@ -42,6 +45,40 @@ def test_archives_round_trip(spark, compression):
     assert warc.read_archives(spark, path, payload=False).filter("payload is not null").count() == 0
 
 
+def test_broken_records_are_set_aside(spark):
+    """The records are made up, some of them deliberately corrupted."""
+    def record(url: bytes, length: bytes = b"4") -> bytes:
+        return b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: " + url + b"\r\nContent-Length: " + length + b"\r\n\r\nbody\r\n\r\n"
+
+    parts = [record(b"a"), record(b"b", b"four"), record(b"\xff"), record(b"c", b"2"), record(b"d"), record(b"e", b"99")]
+    cut = warc._packed(record(b"f"))
+    files = {"plain.warc": b"".join(parts), "packed.warc.gz": b"".join(map(warc._packed, parts)),
+             "other.warc.gz": b"".join(map(gzip.compress, parts)), "cut.warc.gz": cut[:40] + bytes(len(cut) - 40) + warc._packed(record(b"g"))}
+    for name, data in files.items():
+        folder = pathlib.Path(fresh_dir(spark, "archives"))
+        folder.mkdir(parents=True)
+        (folder / name).write_bytes(data)
+        records = warc.read_archives(spark, str(folder))
+        good = {r.url: bytes(r.payload) for r in records.filter("problem is null").collect()}
+        if name == "cut.warc.gz":
+            assert good == {"g": b"body"}
+        else:
+            assert good == {"a": b"body", "\ufffd": b"body", "c": b"bo", "d": b"body"}
+            assert {r.url for r in records.filter("problem is not null and url is not null").collect()} == {"b", "e"}
+            assert [bytes(r.payload) for r in records.filter("url = 'd'").collect()] == [b"body"]
+
+
+def test_unwanted_payloads_stay_packed(spark):
+    """What follows the headers of the first record is no valid gzip data, so decompressing it would fail."""
+    unwanted = warc._packed(b"WARC/1.1\r\nWARC-Type: request\r\nContent-Length: 900000\r\n\r\n" + random.Random(1).randbytes(900_000))
+    unwanted = unwanted[:500_000] + bytes(len(unwanted) - 500_000)
+    wanted = warc._packed(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nok\r\n\r\n")
+    reader = warc.WarcReader("", True)
+    reader.wanted = {"record_type": {"resource"}}
+    rows = list(reader._rows(io.BufferedReader(io.BytesIO(unwanted + wanted))))
+    assert rows[0] is None and rows[1]["payload"] == b"ok" and len(rows) == 2
+
+
 def test_archive_of_no_pages(spark):
     path = fresh_dir(spark, "archives")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 import re
@@ -11,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from portlake.llm import byte_bpe, language, quality, queries, token_counts
@@ -87,6 +89,53 @@ def test_quality_rejects_what_no_language_looks_like(spark):
     assert kept == {**{i: True for i in range(6)}, 10: False, 11: False}
 
 
+def plain_distance(p: list[float], q: list[float]) -> float:
+    middle = [(a + b) / 2 for a, b in zip(p, q)]
+    return math.sqrt(sum(a * math.log2(a / m) for h in (p, q) for a, m in zip(h, middle) if a) / 2)
+
+
+def test_quality_verdicts_follow_from_the_histograms(spark):
+    """Common words and references counted plainly, from distinct labelled texts."""
+    texts = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "lang", "text")
+    rows = texts.collect()
+    words = {r.doc_id: [w.decode().lower().strip(".,;:!?'\"()-") for w in (r.text or "").encode().split()] for r in rows}
+    common, references = {}, {}
+    for lang in {r.lang for r in rows} - {None}:
+        counts = Counter(w for r in rows if r.lang == lang for w in words[r.doc_id] if any(c.isalpha() for c in w))
+        common[lang] = [w for w, _ in sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:quality.COMMON_WORDS]]
+
+    def shape(doc_id: int, lang: str) -> list[float]:
+        parts = [words[doc_id].count(w) / len(words[doc_id]) for w in common[lang]]
+        return [*parts, max(0, 1 - sum(parts))]
+
+    assert quality.common_words(texts) == common
+    for lang in common:
+        once = {r.text: r.doc_id for r in rows if r.lang == lang and len(words[r.doc_id]) >= 50}
+        shapes = [shape(i, lang) for i in once.values()]
+        references[lang] = [sum(column) / len(shapes) for column in zip(*shapes)]
+    rejected = 0
+    for row in quality.quality(texts).collect():
+        n = len(words[row.doc_id])
+        if n < 50:
+            assert row.word_distance is None and not row.kept
+            continue
+        distance = min(plain_distance(shape(row.doc_id, lang), references[lang]) for lang in common)
+        assert row.word_distance == pytest.approx(distance, abs=1e-6)
+        far = distance > 0.15 + 1.6 / math.sqrt(n)
+        assert row.kept == (not row.base_failed and not far and row.class_distance <= quality.MAX_CLASS_DISTANCE)
+        rejected += far and not row.base_failed and row.class_distance <= quality.MAX_CLASS_DISTANCE
+    assert rejected
+
+
+def test_quality_keeps_good_documents_and_rejects_bad_ones(spark):
+    folder = data_dir("sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    judged = quality.quality(spark.read.parquet(f"{folder}/documents.parquet")).join(labels, "doc_id").filter("not base_failed").collect()
+    kept = {label: [r.kept for r in judged if r.label == label] for label in (0, 1)}
+    assert len(kept[1]) > 200 and all(kept[1])
+    assert kept[0].count(False) > 0.8 * len(kept[0])
+
+
 def test_language_of_held_out_documents(spark):
     folder = data_dir("sf0.01")
     found = queries.document_languages(spark, folder).filter("held_out").join(
