@@ -1,7 +1,7 @@
 """Web archives (WARC files): writing pages to them, and a data source that reads them.
 
 Spark builds the records.  Pages with equal payloads are stored once; the others are
-``revisit`` records.  A Python data source writes and reads the files.
+``revisit`` records.  Tasks write the files, and a Python data source reads them.
 
 Each record is a gzip member by itself, which any gzip tool reads.  Its header also tells
 its length.  The reader decompresses a record's own headers first, and if a filter on them
@@ -16,15 +16,13 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
-                                    InputPartition, IsNotNull, WriterCommitMessage)
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
 from pyspark.sql.types import StructType
 
 from portlake.storage import ship_package
@@ -99,9 +97,13 @@ def write_archives(pages: DataFrame, path: str, shared_from: int = 0,
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     revisits = (digests.join(first, "digest").filter("page_id > refers_to")
                 .select("page_id", "digest", "refers_to").distinct())
-    _register(pages.sparkSession)
-    (_records(pages.join(revisits, ["page_id", "digest"], "left"))
-     .write.format("warc").option("compression", compression).mode("append").save(path))
+    ship_package(pages.sparkSession)
+    files = _Files(_uri(path), compression == "gzip")
+    records = _records(pages.join(revisits, ["page_id", "digest"], "left"))
+    try:
+        files.publish([row["file"] for row in records.mapInArrow(files.write, "file string").collect()])
+    finally:
+        files.clear()
 
 
 def _packed(record: bytes | pa.Buffer) -> bytes:
@@ -122,15 +124,14 @@ def _packed_length(file: io.BufferedReader) -> int:
     return length if (magic, field) == (_MEMBER_START, _LENGTHS) else 0
 
 
-@dataclass
-class _Written(WriterCommitMessage):
-    name: str
+def _uri(path: str) -> str:
+    return path if "://" in path or path.startswith("file:") else f"file://{path}"
 
 
-class WarcWriter(DataSourceArrowWriter):
-    """Writes a column of records to one archive per task.
+class _Files:
+    """Archives of one run, one per task.
 
-    Archives stay in a folder of this run, which readers ignore, until all tasks are done.
+    They stay in a folder of this run, which readers ignore, until all tasks are done.
     So what a lost or repeated task leaves behind never counts.
     """
 
@@ -143,24 +144,23 @@ class WarcWriter(DataSourceArrowWriter):
         store.create_dir(f"{folder}/{self.pending}", recursive=True)
         return store, folder, f"{folder}/{self.pending}"
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
+    def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Writes a column of records to a file and returns its name."""
         store, _, pending = self._folders()
         name = f"part-{uuid.uuid4().hex}.warc{'.gz' if self.gzipped else ''}"
         with store.open_output_stream(f"{pending}/{name}", compression=None, buffer_size=1 << 20) as out:
-            for batch in iterator:
+            for batch in batches:
                 for value in batch.column(0):
                     record = value.as_buffer().to_pybytes() + 2 * _END.encode()
                     out.write(_packed(record) if self.gzipped else record)
-        return _Written(name)
+        yield pa.RecordBatch.from_pydict({"file": [name]})
 
-    def commit(self, messages: list[_Written | None]) -> None:
+    def publish(self, names: list[str]) -> None:
         store, folder, pending = self._folders()
-        for message in messages:
-            if message:
-                store.move(f"{pending}/{message.name}", f"{folder}/{message.name}")
-        store.delete_dir(pending)
+        for name in names:
+            store.move(f"{pending}/{name}", f"{folder}/{name}")
 
-    def abort(self, messages: list[_Written | None]) -> None:
+    def clear(self) -> None:
         store, _, pending = self._folders()
         store.delete_dir(pending)
 
@@ -303,11 +303,7 @@ def _headers(file: BinaryIO) -> dict[bytes, bytes]:
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(path)``; option ``payload`` false leaves payloads unread.
-
-    ``write.format("warc").mode("append").save(path)`` takes one column of whole records;
-    option ``compression`` is ``gzip`` or ``none``.
-    """
+    """``spark.read.format("warc").load(path)``; option ``payload`` false leaves payloads unread."""
 
     @classmethod
     def name(cls) -> str:
@@ -316,22 +312,8 @@ class WarcSource(DataSource):
     def schema(self) -> str:
         return SCHEMA
 
-    def _path(self) -> str:
-        path = self.options["path"]
-        return path if "://" in path or path.startswith("file:") else f"file://{path}"
-
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self._path(), self.options.get("payload", "true").lower() == "true")
-
-    def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        if overwrite:
-            raise ValueError("archives are only added to a folder; use mode append")
-        return WarcWriter(self._path(), self.options.get("compression", "gzip") == "gzip")
-
-
-def _register(spark: SparkSession) -> None:
-    ship_package(spark)
-    spark.dataSource.register(WarcSource)
+        return WarcReader(_uri(self.options["path"]), self.options.get("payload", "true").lower() == "true")
 
 
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
@@ -343,7 +325,8 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
     goes on at the next record.  Executors open the files themselves, so ``path`` is on a
     store that pyarrow reaches (shared folder, HDFS, S3, GCS).
     """
-    _register(spark)
+    ship_package(spark)
+    spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
