@@ -1,12 +1,10 @@
-"""Byte-level BPE encoding and decoding with recursive queries.
+"""Byte-level BPE encoding and decoding.
 
-The merging itself is a recursive DuckDB query inside each task.  Its rows are
-token positions.  Every step joins neighbouring tokens to the merge table and
-contracts the leftmost pair of lowest rank in each word, until no word has a
-pair left.  Decoding is an ordered aggregation of token bytes.
+All new words of a batch are merged together, as one array of token ids.  Every step
+contracts the leftmost pair of lowest rank in each word, until no word has a pair left.
 
-Words repeat a lot, so each worker remembers recent ones and only sends the
-words it has not met to the query.  Long unbroken texts are first cut between bytes
+Words repeat a lot, so each worker remembers recent ones and only merges the
+words it has not met.  Long unbroken texts are first cut between bytes
 that no token holds side by side.  What is still long contracts all occurrences of
 its lowest pair at once, so that steps are as many as there are different pairs.
 """
@@ -15,11 +13,9 @@ from __future__ import annotations
 
 import base64
 import re
-from itertools import islice
+from itertools import islice, repeat
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -33,53 +29,11 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Results a worker remembers before it forgets the older half (about 250 bytes each).
 REMEMBERED = 400_000
-#: Words merged by one query, and the bytes of a long word.
-WORDS_PER_QUERY = 20_000
+#: Words merged together, and the bytes of a long word.
+WORDS_AT_ONCE = 20_000
 LONG = 64
-
-_MERGE = """
-with recursive tok(w, pos, id) using key (pos) as (
-  select w, pos, id from start
- union all
-  (with pairs as materialized (
-     select p.w, p.pos, p.before, p.id, m.merged
-     from (select w, pos, id, lag(pos) over o before,
-                  case when lead(w) over o = w then id::bigint * 65536 + lead(id) over o end pair
-           from tok where id is not null window o as (order by pos)) p
-     left join merges m on m.pair = p.pair),
-   best as materialized (
-     select w, min(merged::bigint << 40 | pos) & ((1::bigint << 40) - 1) pos
-     from pairs where merged is not null group by w)
-   select p.w, p.pos, case when p.pos = b.pos then p.merged when p.before is distinct from b.pos then p.id end
-   from pairs p join best b on p.w = b.w)
-)
-select w, id from tok where id is not null order by pos
-"""
-
-#: The same for long words.  Where pairs of lowest rank overlap, as in "aaaa", every other one
-#: counts.  Merging makes no pair of a lower rank, as a token's own bytes merge into it.
-_MERGE_LONG = """
-with recursive tok(w, pos, id) using key (pos) as (
-  select w, pos, id from start
- union all
-  (with pairs as materialized (
-     select p.*, m.merged, min(m.merged) over (partition by p.w) lowest
-     from (select w, pos, id, row_number() over o n,
-                  case when lead(w) over o = w then id::bigint * 65536 + lead(id) over o end pair
-           from tok where id is not null window o as (order by pos)) p
-     left join merges m on m.pair = p.pair),
-   chosen as materialized (
-     select *, merged = lowest and (n - max(case when merged = lowest then 0 else n end) over (order by pos)) % 2 = 1 first
-     from pairs where lowest is not null)
-   select w, pos, case when first then merged when not coalesce(lag(first) over (order by pos), false) then id end from chosen)
-)
-select w, id from tok where id is not null order by pos
-"""
-
-#: Each character of a result stands for one byte.  One thread keeps the order within a group.
-_DECODE = """
-select string_agg(text, '') from (select w, text from start join vocabulary using (id) order by pos) group by w order by w
-"""
+#: Stands for the rank of two neighbours that no token joins.
+_NONE = np.iinfo(np.int32).max
 
 
 class ByteBpe:
@@ -88,47 +42,81 @@ class ByteBpe:
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
-        self._open = None
+        self._ready = False
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "_open": None}
-
-    def _connect(self) -> duckdb.DuckDBPyConnection:
-        if self._open is None:
-            ranks = self.ranks
-            pairs = [(ranks[t[:i]] * 65536 + ranks[t[i:]], r) for t, r in ranks.items()
-                     for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-            made = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()),
-                             "merged": pa.array([m for _, m in pairs], pa.int32())})
-            words = pa.table({"id": pa.array(ranks.values(), pa.int32()), "text": [t.decode("latin-1") for t in ranks]})
-            self._open = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-            self._open.register("made", made)
-            self._open.register("words", words)
-            self._open.execute("create table merges as select * from made")
-            self._open.execute("create table vocabulary as select * from words")
-            self._pieces = regex.compile(PIECES)
-            self._byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-            self._ids: dict[str, bytes] = {}
-            self._inside = np.zeros(1 << 16, bool)  # pairs of bytes that some token holds
-            for token in map(bytearray, ranks):
-                self._inside[[a << 8 | b for a, b in zip(token, token[1:])]] = True
-        return self._open
-
-    def _query(self, sql: str, ids: np.ndarray, sizes: np.ndarray) -> pa.Table:
-        """What ``sql`` makes of groups of ``sizes`` ids, which are its rows (w, pos, id)."""
-        con = self._connect()
-        w = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        con.register("start", pa.table({"w": w, "pos": np.arange(len(w)), "id": ids}))
-        return con.sql(sql).to_arrow_table()
-
-    def _merge(self, sql: str, words: list[bytes]) -> list[bytes]:
-        """The token ids of each word, as bytes of 32-bit numbers."""
-        merged = []
-        for at in range(0, len(words), WORDS_PER_QUERY):
-            part = words[at:at + WORDS_PER_QUERY]
-            tokens = self._query(sql, self._byte[np.frombuffer(b"".join(part), np.uint8)], np.fromiter(map(len, part), int))
-            ids = tokens["id"].to_numpy().astype(np.int32).tobytes()
-            edges = (4 * np.cumsum(np.bincount(tokens["w"].to_numpy(), minlength=len(part)))).tolist()
+        return {"ranks": self.ranks, "_ready": False}
+
+    def _prepare(self) -> None:
+        """What the ranks imply is made once in each process rather than sent there."""
+        if self._ready:
+            return
+        ranks = self.ranks
+        pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], r) for t, r in ranks.items()
+                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        self._pairs = np.array([p for p, _ in pairs] + [np.iinfo(np.int64).max])
+        self._merged = np.array([r for _, r in pairs] + [_NONE], np.int32)
+        self._texts = {r: t for t, r in ranks.items()}
+        self._pieces = regex.compile(PIECES)
+        self._byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self._ids: dict[str, bytes] = {}
+        self._inside = np.zeros(1 << 16, bool)  # pairs of bytes that some token holds
+        for token in map(bytearray, ranks):
+            self._inside[[a << 8 | b for a, b in zip(token, token[1:])]] = True
+        self._ready = True
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The tokens that pairs of neighbours make."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._merged[at], _NONE)
+
+    def _merge(self, words: list[bytes], all_at_once: bool = False) -> list[bytes]:
+        """The token ids of each word, as bytes of 32-bit numbers.
+
+        With ``all_at_once`` a step contracts every occurrence of a word's lowest pair.  Where
+        they overlap, as in "aaaa", every other one counts.  This makes no pair of a lower rank,
+        as a token's own bytes merge into it.
+        """
+        merged: list[bytes] = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            w = np.repeat(np.arange(len(part)), [len(word) for word in part])
+            ids = self._byte[np.frombuffer(b"".join(part), np.uint8)]
+            rank = np.full(len(ids), _NONE, np.int32)  # of each token with the next one of its word
+            inner = np.flatnonzero(w[:-1] == w[1:])
+            rank[inner] = self._joined(ids[inner], ids[inner + 1])
+            done: list[tuple[np.ndarray, np.ndarray]] = []
+            while len(w):
+                starts = np.flatnonzero(np.diff(w, prepend=-1))
+                lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(w)))
+                ended = lowest == _NONE
+                if ended.any():
+                    done.append((w[ended], ids[ended]))
+                    w, ids, rank, lowest = (x[~ended] for x in (w, ids, rank, lowest))
+                    if not len(w):
+                        break
+                chosen = np.flatnonzero(rank == lowest)
+                if all_at_once:
+                    order = np.arange(len(chosen))
+                    first = np.diff(chosen, prepend=-2) > 1
+                    chosen = chosen[(order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0]
+                else:
+                    chosen = chosen[np.diff(w[chosen], prepend=-1) > 0]
+                ids[chosen] = rank[chosen]
+                kept = np.ones(len(w), bool)
+                kept[chosen + 1] = False
+                w, ids, rank = w[kept], ids[kept], rank[kept]
+                chosen -= np.arange(len(chosen))  # where the new tokens are now
+                changed = np.concatenate([chosen, chosen[chosen > 0] - 1])
+                rank[changed] = _NONE
+                changed = changed[changed < len(w) - 1]
+                changed = changed[w[changed] == w[changed + 1]]
+                rank[changed] = self._joined(ids[changed], ids[changed + 1])
+            if done:
+                w, ids = (np.concatenate(x) for x in zip(*done))
+                ids = ids[np.argsort(w, kind="stable")].tobytes()
+            edges = (4 * np.cumsum(np.bincount(w, minlength=len(part)))).tolist()
             merged += [ids[a:b] for a, b in zip([0, *edges], edges)]
         return merged
 
@@ -151,12 +139,13 @@ class ByteBpe:
                 short[piece] = word
             else:
                 long[piece] = self._cut(word)
-        known.update(zip(short, self._merge(_MERGE, list(short.values())), strict=True))
+        known.update(zip(short, self._merge(list(short.values())), strict=True))
         if long:
             parts = set().union(*long.values())
             merged = {}
-            for sql, some in ((_MERGE, [p for p in parts if len(p) <= LONG]), (_MERGE_LONG, [p for p in parts if len(p) > LONG])):
-                merged.update(zip(some, self._merge(sql, some), strict=True))
+            for is_long in (False, True):
+                some = [p for p in parts if (len(p) > LONG) == is_long]
+                merged.update(zip(some, self._merge(some, all_at_once=is_long), strict=True))
             known.update((piece, b"".join([merged[w] for w in words])) for piece, words in long.items())
         for stretch, pieces in cut.items():
             if len(pieces) > 1:
@@ -164,7 +153,7 @@ class ByteBpe:
 
     def encode(self, texts: list) -> list[tuple[np.ndarray]]:
         """The token ids of each text; None counts as empty."""
-        self._connect()
+        self._prepare()
         if len(self._ids) > REMEMBERED:
             self._ids = dict(islice(self._ids.items(), REMEMBERED // 2, None))
         cut = [_STRETCH.findall(t or "") for t in texts]
@@ -175,10 +164,8 @@ class ByteBpe:
 
     def decode(self, lists: list) -> list[tuple[bytes]]:
         """The bytes behind each list of ids; None counts as empty."""
-        lists = [np.zeros(0, np.int32) if ids is None else ids for ids in lists]
-        sizes = np.fromiter(map(len, lists), int)
-        found = iter(self._query(_DECODE, np.concatenate(lists), sizes)[0].to_pylist() if sizes.any() else ())
-        return [(next(found).encode("latin-1") if size else b"",) for size in sizes]
+        self._prepare()
+        return [(b"" if ids is None else b"".join(map(self._texts.get, ids.tolist(), repeat(b""))),) for ids in lists]
 
 
 def encode(texts: DataFrame, rank_file: str) -> DataFrame:
