@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from portlake import schemas
 from portlake.functions.columns import revision_of
-from portlake.operators import tables
+from portlake.operators import repeats, tables
 from portlake.sources.files import write_table
 
 #: Batches between two snapshots.
@@ -75,7 +75,7 @@ def current_table(spark: SparkSession, root: str, columns: list[str] | None = No
     """A table of arrivals with one row per ``cicid``, in its latest delivered version."""
     names = columns or schemas.ARRIVALS.fieldNames()
     schema = T.StructType([schemas.ARRIVALS[n] for n in names])
-    return KeptTable(spark, root, schema, lambda rows: tables.current_records(rows, names))
+    return KeptTable(spark, root, schema, lambda rows: tables.latest_of_few(rows, names))
 
 
 def new_versions(arrivals: DataFrame, table: KeptTable, batch: int) -> DataFrame:
@@ -83,13 +83,18 @@ def new_versions(arrivals: DataFrame, table: KeptTable, batch: int) -> DataFrame
 
     ``new`` is the record and ``old`` the version that it replaces, or NULL.  Rows that
     were loaded before, or come later than their own revision, are not among them.
+    Only records with several rows, here or in the table, are shuffled.
     """
-    names = table.schema.names
-    new = tables.current_records(arrivals, names).select("cicid", F.struct(*names).alias("new"))
-    known = tables.current_records(table.rows(batch).join(new.select("cicid"), "cicid", "left_semi"), names)
+    names, stored = table.schema.names, table.rows(batch)
+    repeated = repeats.repeated_keys(["cicid"], arrivals, stored)
+    alone, others = repeats.split(arrivals, ["cicid"], repeated)
+    first = tables.without_nan(alone, names).select("cicid", F.struct(*names).alias("new"))
+    new = tables.current_records(others, names).select("cicid", F.struct(*names).alias("new"))
+    known = tables.current_records(repeats.split(stored, ["cicid"], repeated)[1], names)
     order = {side: F.struct(revision_of(F.col(side)["source_file"]), F.col(side)["source_file"]) for side in ("new", "old")}
     return (new.join(known.select("cicid", F.struct(*names).alias("old")), "cicid", "left")
-            .where(F.col("old").isNull() | (order["new"] > order["old"])))
+            .where(F.col("old").isNull() | (order["new"] > order["old"]))
+            .unionByName(first, allowMissingColumns=True))
 
 
 def upsert_arrivals(arrivals: DataFrame, table: KeptTable, batch: int | None = None) -> None:
