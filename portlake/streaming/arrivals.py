@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from portlake import schemas
-from portlake.functions.columns import sas_date
+from portlake.functions.columns import revision_of, sas_date
 from portlake.kept_tables import KeptTable, current_table, new_versions, upsert_arrivals
 from portlake.operators import quality, tables
 from portlake.sources.files import write_table
@@ -32,10 +32,17 @@ from portlake.sources.files import write_table
 _DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def arrival_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of raw arrival rows, oldest files first."""
+def arrival_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1,
+                   bytes_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of raw arrival rows, oldest files first.
+
+    A batch takes ``files_per_trigger`` files, or instead as many as have
+    ``bytes_per_trigger``.  The latter suits deliveries that land in many small parts,
+    as every batch takes some seconds however little it holds.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if bytes_per_trigger is None else ("maxBytesPerTrigger", bytes_per_trigger)
     return (spark.readStream.schema(schemas.ARRIVALS)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option(*limit)
             .option("latestFirst", False)
             .parquet(landing)
             .select(*schemas.ARRIVALS.fieldNames()))
@@ -201,8 +208,8 @@ def start_file_ingest(stream: DataFrame, current_root: str, log_root: str, check
 
 
 def read_current(spark: SparkSession, current_root: str) -> DataFrame:
-    """The current records that :func:`start_file_ingest` keeps."""
-    return current_table(spark, current_root).read()
+    """The current records that :func:`start_file_ingest` keeps, with the revision of each."""
+    return current_table(spark, current_root).read().withColumn("revision", revision_of("source_file"))
 
 
 def ingest_log(spark: SparkSession, log_root: str) -> DataFrame:

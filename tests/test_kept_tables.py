@@ -78,6 +78,15 @@ def test_counts_follow_revisions_in_any_order(spark, counted):
             s: (sum(r.i94addr == s for r in rows), len({r.i94port for r in rows if r.i94addr == s} - {None})) for s in {r.i94addr for r in rows}}
 
 
+def test_many_small_files_make_one_batch(spark):
+    landing, root, checkpoint = (fresh_dir(spark, n) for n in ("landing", "counts", "checkpoint"))
+    arrivals(spark, [(float(n), "A", 1.0, "NY", "m.sas7bdat") for n in range(40)]).repartition(20).write.parquet(landing)
+    query = streams.start_counts(streams.arrival_stream(spark, landing, bytes_per_trigger=1 << 30), root, checkpoint)
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+    assert [r.arrivals for r in streams.port_daily_counts(spark, root).collect()] == [40]
+
+
 def test_valid_rows_of_all_batches_have_ids_of_their_own(spark, sf_tiny):
     i = Inputs(spark, sf_tiny)
     landing, fact, bad, checkpoint = (fresh_dir(spark, n) for n in ("landing", "fact", "quarantine", "checkpoint"))
