@@ -32,20 +32,21 @@ from portlake.sources.files import write_table
 _DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def arrival_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1,
+def arrival_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1,
                    bytes_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of raw arrival rows, oldest files first.
 
     A batch takes ``files_per_trigger`` files, or instead as many as have
-    ``bytes_per_trigger``.  The latter suits deliveries that land in many small parts,
-    as every batch takes some seconds however little it holds.
+    ``bytes_per_trigger``.  With None for both it takes all that have landed.  That suits
+    large deliveries and many small parts: every batch takes some seconds however little
+    it holds, and looks through the records stored before it.
     """
-    limit = ("maxFilesPerTrigger", files_per_trigger) if bytes_per_trigger is None else ("maxBytesPerTrigger", bytes_per_trigger)
-    return (spark.readStream.schema(schemas.ARRIVALS)
-            .option(*limit)
-            .option("latestFirst", False)
-            .parquet(landing)
-            .select(*schemas.ARRIVALS.fieldNames()))
+    stream = spark.readStream.schema(schemas.ARRIVALS).option("latestFirst", False)
+    if bytes_per_trigger is not None:
+        stream = stream.option("maxBytesPerTrigger", bytes_per_trigger)
+    elif files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(landing).select(*schemas.ARRIVALS.fieldNames())
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:

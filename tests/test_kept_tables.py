@@ -87,6 +87,17 @@ def test_many_small_files_make_one_batch(spark):
     assert [r.arrivals for r in streams.port_daily_counts(spark, root).collect()] == [40]
 
 
+def test_all_that_has_landed_makes_one_batch(spark):
+    landing, out, checkpoint = (fresh_dir(spark, n) for n in ("landing", "distinct", "checkpoint"))
+    for files in (20, 7):
+        rows = [(float(n), "A", 1.0, "NY", f"m{files}.sas7bdat") for n in range(40)]
+        arrivals(spark, rows + rows[:9]).repartition(files).write.mode("append").parquet(landing)
+        query = streams.start_dedup(streams.arrival_stream(spark, landing, files_per_trigger=None), out, checkpoint)
+        query.awaitTermination()
+        assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [49]
+    assert spark.read.parquet(out).count() == 80
+
+
 def test_valid_rows_of_all_batches_have_ids_of_their_own(spark, sf_tiny):
     i = Inputs(spark, sf_tiny)
     landing, fact, bad, checkpoint = (fresh_dir(spark, n) for n in ("landing", "fact", "quarantine", "checkpoint"))
