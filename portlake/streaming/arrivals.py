@@ -53,7 +53,10 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
     """Each row once: rows equal in (cicid, source_file) are copies, so that pair
     identifies a row.  The pairs seen stay in disk-backed state for good, as a
     copy can come at any time."""
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _DISK_STATE)
+    conf = stream.sparkSession.conf
+    conf.set("spark.sql.streaming.stateStore.providerClass", _DISK_STATE)
+    # Counting the pairs would look each one up once more before it is stored.
+    conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", False)
     return stream.dropDuplicates(["cicid", "source_file"])
 
 
