@@ -10,11 +10,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from portlake import storage
 from portlake.llm import byte_bpe, language, quality, queries, token_counts
 from portlake.llm.batches import add_columns
 from texts import data_dir, rows
@@ -186,3 +188,15 @@ def test_other_columns_pass_and_equal_names_are_replaced(spark):
     table = spark.createDataFrame([(1, "ab", {"k": [1.5]}), (None, None, None)], "n int, text string, m map<string,array<double>>")
     found = add_columns(table, "text", {"n": "bigint"}, lambda: lambda texts: [(len(t or ""),) for t in texts])
     assert sorted(map(tuple, found.collect()), key=str) == [("ab", {"k": [1.5]}, 2), (None, None, 0)]
+
+
+def test_workers_get_long_texts_in_small_portions(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    storage.ship_package(spark)
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat(cast(id % 10 as string), 10000) text")
+    found = texts.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(r.rows for r in found) == 3000
+    assert max(r.bytes for r in found) < 2 * storage.WORKER_BYTES
