@@ -164,7 +164,9 @@ def start_counts(stream: DataFrame, root: str, checkpoint: str,
         finally:
             versions.unpersist()
 
-    writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    # A batch comes with all columns of its stream, whatever is then used of it.
+    rows = stream.select(*COUNTED_COLUMNS)
+    writer = rows.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -78,6 +78,15 @@ def test_counts_follow_revisions_in_any_order(spark, counted):
             s: (sum(r.i94addr == s for r in rows), len({r.i94port for r in rows if r.i94addr == s} - {None})) for s in {r.i94addr for r in rows}}
 
 
+def test_counts_read_only_the_columns_they_need(spark):
+    landing, root, checkpoint = (fresh_dir(spark, n) for n in ("landing", "counts", "checkpoint"))
+    # Made up for the test: a column that cannot be read as what it is declared to be.
+    unreadable = arrivals(spark, [(1.0, "A", 1.0, "NY", "m.sas7bdat")]).withColumn("biryear", F.lit("text"))
+    unreadable.write.parquet(landing)
+    streams.start_counts(streams.arrival_stream(spark, landing), root, checkpoint).awaitTermination()
+    assert [r.arrivals for r in streams.port_daily_counts(spark, root).collect()] == [1]
+
+
 def test_many_small_files_make_one_batch(spark):
     landing, root, checkpoint = (fresh_dir(spark, n) for n in ("landing", "counts", "checkpoint"))
     arrivals(spark, [(float(n), "A", 1.0, "NY", "m.sas7bdat") for n in range(40)]).repartition(20).write.parquet(landing)
