@@ -142,13 +142,12 @@ def _counts_table(spark: SparkSession, root: str) -> KeptTable:
 
 def _count_changes(versions: DataFrame) -> DataFrame:
     """One arrival more for every new version, and one less for the version it replaces."""
-    def counted(side: str, change: int):
-        record = F.col(side)
-        return F.when(record.isNotNull(), F.struct(
-            record["i94addr"].alias("state_code"), record["i94port"].alias("port_code"),
-            sas_date(record["arrdate"]).alias("arrival_date"), F.lit(change).cast("long").alias("arrivals")))
+    def counted(side: str, change: int) -> DataFrame:
+        records = versions.where(F.col(side).isNotNull()).select(f"{side}.*")
+        return records.select(F.col("i94addr").alias("state_code"), F.col("i94port").alias("port_code"),
+                              sas_date("arrdate").alias("arrival_date"), F.lit(change).cast("long").alias("arrivals"))
 
-    return versions.select(F.explode(F.array_compact(F.array(counted("new", 1), counted("old", -1)))).alias("c")).select("c.*")
+    return counted("new", 1).union(counted("old", -1))
 
 
 def start_counts(stream: DataFrame, root: str, checkpoint: str,
